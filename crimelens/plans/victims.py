@@ -100,10 +100,21 @@ def victim_age_groups(
     expression; unknown ages are still dropped natively first, so the UDF sees
     only rows that are counted.
     """
+    counted = victim_age_group_counts(incidents, phrase, bands, use_udf)
+    return counted.orderBy(F.desc("victim_count"), "age_group")
+
+
+def victim_age_group_counts(
+    incidents: DataFrame,
+    phrase: str = AGGRAVATED_ASSAULT,
+    bands: Sequence[tuple[str, int, int | None]] = AGE_BANDS,
+    use_udf: bool = False,
+) -> DataFrame:
+    """The unordered age-band counts of ``victim_age_groups``; also valid on a stream."""
     rows = incidents.where(known_age("vict_age", bands) & contains_phrase("crm_cd_desc", phrase))
     band = age_band_udf(bands)("vict_age") if use_udf else age_band("vict_age", bands)
     counted = rows.groupBy(band.alias("age_group")).agg(F.count(F.lit(1)).alias("victim_count"))
-    return counted.where(F.col("age_group") != UNKNOWN_AGE).orderBy(F.desc("victim_count"), "age_group")
+    return counted.where(F.col("age_group") != UNKNOWN_AGE)
 
 
 def victim_age_groups_by_year_area(incidents: DataFrame, phrase: str = AGGRAVATED_ASSAULT) -> DataFrame:

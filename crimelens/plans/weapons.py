@@ -192,17 +192,23 @@ def incident_station_distance(incidents: DataFrame, station_rows: DataFrame) ->
     return with_station_distance(incidents, station_rows).select("dr_no", "area_name", "division", "distance_km")
 
 
-def _distance_by(rows: DataFrame, keys: Sequence[str], distance: str = "distance_km") -> DataFrame:
+def distance_by_group(rows: DataFrame, keys: Sequence[str], distance: str = "distance_km") -> DataFrame:
+    """Mean distance and row count per ``keys``; NULL distances count but stay out of the mean."""
     return rows.groupBy(*keys).agg(
         F.avg(distance).alias("average_distance"), F.count(F.lit(1)).alias("incident_count")
     )
 
 
+def weapon_distance_rows(incidents: DataFrame, station_rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """Located weapon incidents joined to their division's stations, with ``distance_km``."""
+    return with_station_distance(weapon_incidents(incidents, codes), station_rows)
+
+
 def weapon_incident_distance(incidents: DataFrame, station_rows: DataFrame, codes: DataFrame) -> DataFrame:
     """Per division: weapon incidents and their mean distance to the division's station."""
-    rows = with_station_distance(weapon_incidents(incidents, codes), station_rows)
+    rows = weapon_distance_rows(incidents, station_rows, codes)
     return (
-        _distance_by(rows, ["division"])
+        distance_by_group(rows, ["division"])
         .select("division", "average_distance", "incident_count")
         .orderBy(F.desc("incident_count"), "division")
     )
@@ -238,7 +244,7 @@ def weapon_incident_distance_udf(
     )
     measured = joined.withColumn("distance_km", haversine_udf()("lat", "lon", "__sy", "__sx"))
     return (
-        _distance_by(measured, ["division"])
+        distance_by_group(measured, ["division"])
         .select("division", "average_distance", "incident_count")
         .orderBy(F.desc("incident_count"), "division")
     )
@@ -248,10 +254,8 @@ def weapon_incidents_by_year_division(
     incidents: DataFrame, station_rows: DataFrame, codes: DataFrame
 ) -> DataFrame:
     """Weapon incidents and mean station distance per occurrence year and division."""
-    rows = with_station_distance(weapon_incidents(incidents, codes), station_rows).withColumn(
-        "year", strict_year("date_occ")
-    )
-    return _distance_by(rows, ["year", "division"]).select("year", "division", "incident_count", "average_distance")
+    rows = weapon_distance_rows(incidents, station_rows, codes).withColumn("year", strict_year("date_occ"))
+    return distance_by_group(rows, ["year", "division"]).select("year", "division", "incident_count", "average_distance")
 
 
 def located_incident_distance_by_division(incidents: DataFrame, station_rows: DataFrame) -> DataFrame:

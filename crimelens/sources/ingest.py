@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crimelens.sources.mo_codes import declared, parse_mo_codes, read_mo_text
+from crimelens.sources.storage import job_dir
 from crimelens.sources.tables import (
     CRIME_EXTRACTS,
     MO_CODE_LINES,
@@ -140,20 +141,45 @@ def ingest_mo_codes(spark: SparkSession, lines: Source, out_path: str) -> DataFr
     return spark.read.parquet(out_path)
 
 
-def write_crime_csv(df: DataFrame, path: str) -> None:
-    """Write crime rows as delimited text that reads back value for value.
+# Columns reported by the delimited-text ingest; the stored tables keep every column.
+CRIME_CSV_COLUMNS = (
+    "extract", "dr_no", "date_occ", "area_name", "crm_cd_desc", "mocodes", "vict_age", "status_desc",
+    "location", "lat", "lon",
+)
+
 
-    Header row, comma separators, fields quoted when needed with a doubled
-    quote inside, NULL as ``\\N`` and empty text as ``""``; outer spaces kept.
+def ingest_crime_csv(spark: SparkSession, csv_base: str, out_base: str) -> DataFrame:
+    """Ingest both extracts delivered as delimited text under ``csv_base``.
+
+    Files are ``<name>.csv`` (a file or a folder of part files) with a header,
+    comma separators, doubled quotes inside quoted fields and ``\\N`` for NULL.
+    They are read with the declared schema, so no inference pass runs, and
+    stored as one Parquet table per extract.
     """
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("escape", '"')
-        .option("nullValue", CSV_NULL_MARKER)
-        .option("emptyValue", '""')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    out = ingest_crime_extracts(spark, crime_sources(csv_base, fmt="csv", suffix=".csv"), out_base)
+    return out.select(*CRIME_CSV_COLUMNS)
+
+
+def ingest_crime_extracts_job(spark: SparkSession, base: str) -> DataFrame:
+    return ingest_crime_extracts(spark, crime_sources(base), job_dir(spark, "ingest_crime_extracts", base))
+
+
+def ingest_police_stations_job(spark: SparkSession, base: str) -> DataFrame:
+    return ingest_single(spark, "police_stations", base, job_dir(spark, "ingest_police_stations", base))
+
+
+def ingest_zip_census_job(spark: SparkSession, base: str) -> DataFrame:
+    return ingest_single(spark, "zip_census", base, job_dir(spark, "ingest_zip_census", base))
+
+
+def ingest_zip_income_job(spark: SparkSession, base: str) -> DataFrame:
+    return ingest_single(spark, "zip_income", base, job_dir(spark, "ingest_zip_income", base))
+
+
+def ingest_mo_codes_job(spark: SparkSession, base: str) -> DataFrame:
+    out = table_path(job_dir(spark, "ingest_mo_codes", base), "mo_codes")
+    return ingest_mo_codes(spark, Source(table_path(base, MO_CODE_LINES)), out)
+
 
+def ingest_all_raw_tables_job(spark: SparkSession, base: str) -> DataFrame:
+    return ingest_tables(spark, default_manifest(base), job_dir(spark, "ingest_all_raw_tables", base))

@@ -78,9 +78,5 @@ def declared(df: DataFrame) -> DataFrame:
     return df.where(required).select(*cols).to(MO_CODES_SCHEMA)
 
 
-def ingest_mo_codes_job(spark: SparkSession, base: str) -> DataFrame:
-    return parse_mo_codes(mo_code_lines(spark, base))
-
-
 def validate_mo_dictionary_job(spark: SparkSession, base: str) -> DataFrame:
     return validate_mo_dictionary(mo_code_lines(spark, base))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -17,11 +18,21 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; an error when none is configured."""
+    """The session's shared checkpoint folder.
+
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    When neither is set, a single-machine session (``local`` master) gets a
+    fresh private folder, registered as its checkpoint folder so later calls
+    reuse it; any other session is refused, since a folder on one machine is
+    not reachable from the executors of a cluster.
+    """
     value = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not value:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         value = jdir.get() if jdir.isDefined() else None
+    if not value and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="crimelens-"))
+        value = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     if not value:
         raise RuntimeError(
             f"no shared folder configured: set {CHECKPOINT_DIR_KEY} to storage all executors can reach"
