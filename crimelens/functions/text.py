@@ -18,6 +18,10 @@ from crimelens.functions._cols import ColumnOrName, as_col
 TOKEN_PATTERN = r"(?U)\S+"
 # Outer white space of any kind, at either end.
 OUTER_SPACE_PATTERN = r"(?sU)^\s+|\s+$"
+# Outer space characters (the Unicode space separators: plain, no-break,
+# ideographic and the typographic spaces), at either end. Tabs and line breaks
+# are not spaces and stay.
+OUTER_SPACE_CHARS_PATTERN = r"^\p{Zs}+|\p{Zs}+$"
 
 
 def contains_phrase(col: ColumnOrName, phrase: str) -> Column:
@@ -41,8 +45,12 @@ def strip_space(col: ColumnOrName) -> Column:
 
 
 def normalize_key(col: ColumnOrName) -> Column:
-    """Join key for names: upper-cased, outer spaces removed (tabs are kept)."""
-    return F.trim(F.upper(as_col(col)))
+    """Join key for names: upper-cased, outer spaces of every width removed.
+
+    A name typed with a leading no-break space still finds its station; tabs
+    and line breaks are not spaces and are kept.
+    """
+    return F.regexp_replace(F.upper(as_col(col)), OUTER_SPACE_CHARS_PATTERN, "")
 
 
 def is_blank(col: ColumnOrName) -> Column:

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crimelens.functions.text import unicode_space_sql
 from crimelens.sources.mo_codes import declared, parse_mo_codes, read_mo_text
 from crimelens.sources.storage import job_dir
 from crimelens.sources.tables import (
@@ -28,6 +29,23 @@ from crimelens.sources.tables import (
 # Marker for a NULL field in delimited crime text.
 CSV_NULL_MARKER = "\\N"
 
+# The two extracts as stored, each row tagged with the extract it came from.
+INGEST_CRIME_EXTRACTS_SQL = """
+SELECT '2010_2019' AS extract, * FROM crime_reports_2010_2019
+UNION ALL
+SELECT '2020_2025' AS extract, * FROM crime_reports_2020_2025
+"""
+
+# Rows written per table of the default manifest; the dictionary counts its parsed pairs.
+INGEST_ALL_RAW_TABLES_SQL = unicode_space_sql("""
+SELECT 'crime_reports_2010_2019' AS "table", count(*) AS rows FROM crime_reports_2010_2019
+UNION ALL SELECT 'crime_reports_2020_2025', count(*) FROM crime_reports_2020_2025
+UNION ALL SELECT 'police_stations', count(*) FROM police_stations
+UNION ALL SELECT 'zip_census', count(*) FROM zip_census
+UNION ALL SELECT 'zip_income', count(*) FROM zip_income
+UNION ALL SELECT 'mo_code_lines', count(*) FROM mo_code_lines WHERE regexp_matches(line, '^\\s*(\\S+)\\s+(\\S.*)$')
+""")
+
 
 @dataclass(frozen=True)
 class Source:

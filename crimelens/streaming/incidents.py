@@ -146,6 +146,14 @@ INCREMENTAL_COLUMNS = (
 )
 
 
+# Every row of both extracts once, tagged with its extract.
+INGEST_INCREMENTAL_SQL = f"""
+SELECT '2010_2019' AS extract, {', '.join(INCREMENTAL_COLUMNS[1:])} FROM crime_reports_2010_2019
+UNION ALL
+SELECT '2020_2025' AS extract, {', '.join(INCREMENTAL_COLUMNS[1:])} FROM crime_reports_2020_2025
+"""
+
+
 def ingest_incremental_job(spark: SparkSession, base: str) -> DataFrame:
     out = job_dir(spark, "ingest_crime_extracts_incremental", base)
     return append_incidents(crime_stream(spark, crime_sources(base)), out).select(*INCREMENTAL_COLUMNS)
