@@ -53,11 +53,24 @@ UNION ALL SELECT extract, 'unknown_age', sum(copies)::BIGINT FROM flagged WHERE
 UNION ALL SELECT extract, 'repeated_row', sum(copies - 1)::BIGINT FROM flagged WHERE copies > 1 GROUP BY 1
 """)
 
-MERGE_REISSUED_REPORTS_SQL = """
-SELECT dr_no, bool_or(src = 2) AS from_later_extract FROM (
-    SELECT dr_no, 1 AS src FROM crime_reports_2010_2019
-    UNION ALL SELECT dr_no, 2 FROM crime_reports_2020_2025
-) GROUP BY dr_no
+# DuckDB form of the merge: per report number the later extract wins, and
+# among rows of equal priority the largest row (NULL below any value, columns
+# compared in table order) is kept.
+_MERGE_ORDER = ", ".join(
+    f"{c} DESC NULLS LAST"
+    for c in (
+        "date_rptd", "date_occ", "time_occ", "area", "area_name", "rpt_dist_no", "crm_cd",
+        "crm_cd_desc", "mocodes", "vict_age", "vict_sex", "vict_descent", "premis_cd",
+        "premis_desc", "weapon_used_cd", "weapon_desc", "status", "status_desc", "location",
+        "cross_street", "lat", "lon",
+    )
+)
+MERGE_REISSUED_REPORTS_SQL = f"""
+SELECT dr_no, from_later_extract, date_occ, area_name, status, status_desc FROM (
+    SELECT *, row_number() OVER (PARTITION BY dr_no ORDER BY from_later_extract DESC, {_MERGE_ORDER}) AS pick
+    FROM (SELECT false AS from_later_extract, * FROM crime_reports_2010_2019
+          UNION ALL SELECT true, * FROM crime_reports_2020_2025)
+) WHERE pick = 1
 """
 
 
