@@ -59,14 +59,41 @@ def is_blank(col: ColumnOrName) -> Column:
     return c.isNull() | ~c.rlike(r"(?U)\S")
 
 
+# Every character Spark's ``(?U)\s`` treats as white space (the Unicode
+# White_Space set): tab, line feed, vertical tab, form feed, carriage return,
+# space, next line, no-break space, ogham space mark, en quad to hair space,
+# line and paragraph separators, narrow no-break, medium mathematical and
+# ideographic space.
+UNICODE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
+def space_pieces(col: ColumnOrName) -> Column:
+    """Pieces of the text between single white-space characters, empty pieces included.
+
+    Cheaper than ``raw_tokens`` (a character translation and a one-character
+    split, no regular expression), and exact for membership tests against
+    non-empty tokens, which an empty piece can never equal.
+    """
+    spaced = F.translate(as_col(col), UNICODE_SPACE_CHARS, " " * len(UNICODE_SPACE_CHARS))
+    return F.split(spaced, " ")
+
+
+def raw_tokens(col: ColumnOrName) -> Column:
+    """White-space-separated tokens in text order, repeats kept; never empty tokens."""
+    return F.regexp_extract_all(as_col(col), F.lit(TOKEN_PATTERN), 0)
+
+
 def tokens(col: ColumnOrName) -> Column:
     """Distinct white-space-separated tokens, sorted as text.
 
     NULL gives NULL; empty or white-space-only text gives an empty array. Unlike
     ``split`` this never yields empty tokens for doubled or trailing spaces.
     """
-    found = F.regexp_extract_all(as_col(col), F.lit(TOKEN_PATTERN), 0)
-    return F.array_sort(F.array_distinct(found))
+    return F.array_sort(F.array_distinct(raw_tokens(col)))
 
 
 def split_first(col: ColumnOrName) -> tuple[Column, Column]:

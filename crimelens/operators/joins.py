@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crimelens.functions.text import normalize_key, tokens
+from crimelens.functions.text import normalize_key, space_pieces, tokens
 
 # Largest dimension (in rows) that is shipped whole to every task.
 BROADCAST_ROW_LIMIT = 100_000
@@ -64,9 +64,24 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: str, how: str = "inne
     return joined.select(F.coalesce(left[key], right[key]).alias(key), *others)
 
 
-def code_set(codes: DataFrame, code_col: str = "code") -> Column:
-    """The distinct codes of ``codes`` as one array value (a scalar subquery)."""
-    return codes.agg(F.array_sort(F.collect_set(code_col))).scalar()
+def small_code_list(codes: DataFrame, code_col: str, max_codes: int) -> list[str] | None:
+    """The distinct non-NULL codes of ``codes`` when there are at most ``max_codes``, else None.
+
+    One bounded job fetches at most ``max_codes + 1`` values, so the size check
+    and the fetch are the same step and a large table is never pulled whole.
+    """
+    distinct = codes.select(F.col(code_col).alias("__code")).where(F.col("__code").isNotNull()).distinct()
+    found = [r["__code"] for r in distinct.limit(max_codes + 1).collect()]
+    return sorted(found) if len(found) <= max_codes else None
+
+
+def _token_hits(list_col: str, code_list: list[str]) -> Column:
+    """The tokens of ``list_col`` that are in ``code_list`` (an ``InSet`` built once per task).
+
+    Codes are non-empty and contain no white space, so splitting at single
+    white-space characters finds exactly the whole tokens that are codes.
+    """
+    return F.filter(space_pieces(list_col), lambda t: t.isin(code_list))
 
 
 def with_code_matches(
@@ -81,17 +96,18 @@ def with_code_matches(
 
     NULL or empty code lists give 0. Rows are never duplicated or dropped.
 
-    A small code set (checked against ``inline_limit``) is computed once as a
-    scalar subquery and intersected with each row's tokens, which needs no
-    shuffle of ``df``. A larger set is matched through the distinct code-list
-    texts instead: tokens of each distinct text are joined to the codes, counted
-    and joined back on the text, so every shuffle works on distinct values and
-    partial aggregation absorbs hot texts.
+    A small code set (at most ``inline_limit`` codes, checked) is fetched once
+    and each row's tokens are tested against it as a hash-set literal, which
+    needs no shuffle of ``df``. A larger set is matched through the distinct
+    code-list texts instead: tokens of each distinct text are joined to the
+    codes, counted and joined back on the text, so every shuffle works on
+    distinct values and partial aggregation absorbs hot texts.
     """
-    distinct_codes = codes.select(F.col(code_col).alias("__code")).where(F.col("__code").isNotNull()).distinct()
-    if fits(distinct_codes, inline_limit):
-        matched = F.size(F.array_intersect(tokens(list_col), code_set(distinct_codes, "__code")))
+    code_list = small_code_list(codes, code_col, inline_limit)
+    if code_list is not None:
+        matched = F.size(F.array_distinct(_token_hits(list_col, code_list)))
         return df.withColumn(out_col, F.coalesce(F.when(F.col(list_col).isNotNull(), matched), F.lit(0)))
+    distinct_codes = codes.select(F.col(code_col).alias("__code")).where(F.col("__code").isNotNull()).distinct()
     texts = df.select(F.col(list_col).alias("__list")).where(F.col("__list").isNotNull()).distinct()
     per_text = (
         texts.select("__list", F.explode(tokens("__list")).alias("__code"))
@@ -110,6 +126,13 @@ def semi_join_codes(
     code_col: str = "code",
     inline_limit: int = INLINE_CODE_SET_LIMIT,
 ) -> DataFrame:
-    """Keep each row once if any whole token of ``list_col`` is in ``codes``."""
+    """Keep each row once if any whole token of ``list_col`` is in ``codes``.
+
+    With a small code set this is one filter in the scan's stage; a larger set
+    goes through ``with_code_matches``.
+    """
+    code_list = small_code_list(codes, code_col, inline_limit)
+    if code_list is not None:
+        return df.where(F.exists(space_pieces(list_col), lambda t: t.isin(code_list)))
     marked = with_code_matches(df, list_col, codes, code_col, "__matched", inline_limit)
     return marked.where(F.col("__matched") > 0).drop("__matched")

@@ -27,6 +27,7 @@ from crimelens.operators.joins import (
     broadcast_if_small,
     fits,
     join_on_normalized_name,
+    semi_join_codes,
     with_code_matches,
 )
 from crimelens.sources.mo_codes import mo_codes, parse_mo_codes
@@ -200,8 +201,14 @@ def distance_by_group(rows: DataFrame, keys: Sequence[str], distance: str = "dis
 
 
 def weapon_distance_rows(incidents: DataFrame, station_rows: DataFrame, codes: DataFrame) -> DataFrame:
-    """Located weapon incidents joined to their division's stations, with ``distance_km``."""
-    return with_station_distance(weapon_incidents(incidents, codes), station_rows)
+    """Located weapon incidents joined to their division's stations, with ``distance_km``.
+
+    The location filter reaches the Parquet scan, the weapon test runs in the
+    same stage against the fetched code set, and the station list is a
+    size-checked broadcast, so the incidents are never shuffled before the
+    final aggregation.
+    """
+    return with_station_distance(semi_join_codes(located(incidents), "mocodes", weapon_codes(codes)), station_rows)
 
 
 def weapon_incident_distance(incidents: DataFrame, station_rows: DataFrame, codes: DataFrame) -> DataFrame:

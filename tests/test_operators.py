@@ -64,16 +64,20 @@ def test_code_semi_join_never_duplicates_and_both_paths_agree(spark):
             (4, ""),
             (5, "01000 100"),  # look-alike tokens are not codes
             (6, "\t0200  "),
+            (7, "0300\u00a00100\u3000"),  # no-break and ideographic spaces separate codes too
+            (8, "0300\u20280200"),
         ],
         "id int, codes string",
     )
     codes = spark.createDataFrame([("0100",), ("0200",), ("0200",), (None,)], "code string")
     inline = with_code_matches(rows, "codes", codes).orderBy("id").collect()
     shuffled = with_code_matches(rows, "codes", codes, inline_limit=0).orderBy("id").collect()
-    assert [(r.id, r.matched_codes) for r in inline] == [(1, 2), (2, 0), (3, 0), (4, 0), (5, 0), (6, 1)]
+    assert [(r.id, r.matched_codes) for r in inline] == [(1, 2), (2, 0), (3, 0), (4, 0), (5, 0), (6, 1), (7, 1), (8, 1)]
     assert [(r.id, r.matched_codes) for r in shuffled] == [(r.id, r.matched_codes) for r in inline]
     kept = semi_join_codes(rows, "codes", codes)
-    assert sorted(r.id for r in kept.collect()) == [1, 6]
+    assert sorted(r.id for r in kept.collect()) == [1, 6, 7, 8]
+    shuffled_kept = semi_join_codes(rows, "codes", codes, inline_limit=0)
+    assert sorted(r.id for r in shuffled_kept.collect()) == [1, 6, 7, 8]
 
 
 def test_normalized_name_join_counts_listed_twice_division(spark):
