@@ -20,14 +20,20 @@ def rate_by_group(
     total_col: str = "total_cases",
     hits_col: str = "closed_cases",
     rate_col: str = "closed_case_rate",
+    keep_when: str | None = None,
 ) -> DataFrame:
     """Row count, sum of the 0/1 ``flag`` and their percentage per group.
 
     One hash aggregation with map-side partial counts, so a hot group costs one
-    partial row per task before the shuffle.
+    partial row per task before the shuffle. ``keep_when`` names a boolean
+    column that is constant within each group; only groups where it is true
+    are returned. The test runs on the aggregated rows, so the expressions
+    behind it are not evaluated a second time in a filter before the scan.
     """
-    agg = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias(total_col),
-        F.sum(flag).cast("long").alias(hits_col),
-    )
+    aggs = [F.count(F.lit(1)).alias(total_col), F.sum(flag).cast("long").alias(hits_col)]
+    if keep_when is not None:
+        aggs.append(F.max(keep_when).alias("__keep"))
+    agg = df.groupBy(*keys).agg(*aggs)
+    if keep_when is not None:
+        agg = agg.where(F.col("__keep")).drop("__keep")
     return agg.withColumn(rate_col, percent(F.col(hits_col), F.col(total_col)))

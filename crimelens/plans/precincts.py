@@ -157,21 +157,25 @@ def closed_case_flag(incidents: DataFrame) -> DataFrame:
 
 
 def rate_rows(incidents: DataFrame, policy: str = "keep_all", open_statuses=OPEN_STATUSES) -> DataFrame:
-    """(year, precinct, is_closed) per usable row under one of the rule sets."""
+    """(year, precinct, is_closed) per counted row under one of the rule sets.
+
+    Under ``clean`` a row without a status is not counted; rows whose year or
+    precinct is unusable (NULL, or a blank name) are still returned here and
+    only form groups of their own, marked by ``usable``, which ``closed_rates``
+    drops after the aggregation. The flag shares its parses with the
+    projected columns, so each parse runs once per row instead of once in a
+    filter and again in the projection.
+    """
     if policy not in POLICIES:
         raise ValueError(f"unknown row policy {policy!r}; expected one of {POLICIES}")
     if policy == "clean":
-        rows = incidents.select(
-            lenient_year("date_occ").alias("year"),
-            strip_space("area_name").alias("precinct"),
-            strip_space("status_desc").alias("status"),
-        ).where(
-            F.col("year").isNotNull()
-            & F.col("precinct").isNotNull()
-            & (F.col("precinct") != "")
-            & F.col("status").isNotNull()
+        year, precinct = lenient_year("date_occ"), strip_space("area_name")
+        return incidents.where(F.col("status_desc").isNotNull()).select(
+            year.alias("year"),
+            precinct.alias("precinct"),
+            closed_flag(strip_space("status_desc"), open_statuses).alias("is_closed"),
+            (year.isNotNull() & precinct.isNotNull() & (precinct != "")).alias("usable"),
         )
-        return rows.select("year", "precinct", closed_flag("status", open_statuses).alias("is_closed"))
     rows = incidents.where(F.col("area_name").isNotNull()) if policy == "non_null_area" else incidents
     return rows.select(
         strict_year("date_occ").alias("year"),
@@ -182,7 +186,8 @@ def rate_rows(incidents: DataFrame, policy: str = "keep_all", open_statuses=OPEN
 
 def closed_rates(incidents: DataFrame, policy: str = "keep_all") -> DataFrame:
     """Total, closed and closed-case rate per year and precinct, no cut-off."""
-    return rate_by_group(rate_rows(incidents, policy), ["year", "precinct"], "is_closed")
+    keep = "usable" if policy == "clean" else None
+    return rate_by_group(rate_rows(incidents, policy), ["year", "precinct"], "is_closed", keep_when=keep)
 
 
 def _ranked(incidents: DataFrame, policy: str, method: str, out_col: str, k: int | None) -> DataFrame:
