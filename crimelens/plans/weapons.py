@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from crimelens.functions.dates import strict_year
 from crimelens.functions.geo import haversine_km
-from crimelens.functions.text import contains_any, normalize_key, tokens, unicode_space_sql
+from crimelens.functions.text import contains_any, normalize_key, raw_tokens, tokens, unicode_space_sql
 from crimelens.functions.udfs import has_code_udf, haversine_udf
 from crimelens.operators.joins import (
     BROADCAST_ROW_LIMIT,
@@ -288,28 +288,25 @@ def weapon_share_by_division(incidents: DataFrame, station_rows: DataFrame, code
     )
 
 
-def mo_code_frequency(incidents: DataFrame, codes: DataFrame) -> DataFrame:
+def mo_code_frequency(incidents: DataFrame, codes: DataFrame, words: Sequence[str] = WEAPON_WORDS) -> DataFrame:
     """Incidents per distinct code token, and whether the code is known and a weapon code.
 
-    Token counts are aggregated first (partial per task), so the lookup joins
-    see one row per distinct token, never one per incident.
+    Token counts are aggregated first (partial per task), so the lookup join
+    sees one row per distinct token, never one per incident. The dictionary
+    is reduced to one row per code carrying its weapon flag, so a single
+    size-checked broadcast answers both questions.
     """
     counts = (
-        incidents.select(F.explode(tokens("mocodes")).alias("code"))
+        incidents.select(F.explode(F.array_distinct(raw_tokens("mocodes"))).alias("code"))
         .groupBy("code")
         .agg(F.count(F.lit(1)).alias("incident_count"))
     )
-    known = codes.select("code", F.lit(True).alias("known")).distinct()
-    weapon = weapon_codes(codes).select("code", F.lit(True).alias("is_weapon"))
-    return (
-        counts.join(broadcast_if_small(known), "code", "left")
-        .join(broadcast_if_small(weapon), "code", "left")
-        .select(
-            "code",
-            "incident_count",
-            F.coalesce("known", F.lit(False)).alias("known"),
-            F.coalesce("is_weapon", F.lit(False)).alias("is_weapon"),
-        )
+    flags = codes.groupBy("code").agg(F.max(contains_any("description", words)).alias("is_weapon"))
+    return counts.join(broadcast_if_small(flags), "code", "left").select(
+        "code",
+        "incident_count",
+        F.col("is_weapon").isNotNull().alias("known"),
+        F.coalesce("is_weapon", F.lit(False)).alias("is_weapon"),
     )
 
 
