@@ -157,7 +157,12 @@ def merge_reports(current: DataFrame | None, earlier: DataFrame, later: DataFram
     ``current`` is an earlier merge result (or None); its rows compete with
     the inputs under the same rule, so merging again changes nothing. Among
     rows of equal priority the largest row value wins, which collapses exact
-    repeats and makes the choice deterministic. One shuffle on ``dr_no``.
+    repeats and makes the choice deterministic.
+
+    One shuffle on ``dr_no``. The maximum of a row struct is a sort-based
+    aggregate with a partial step before the shuffle, so a report number
+    repeated any number of times leaves each task as one row and cannot skew
+    the reduce side.
     """
     cols = [c for c in earlier.columns]
     parts = [

@@ -25,3 +25,24 @@ def test_report_delay(spark):
     assert profile == {
         (1, "M", "H"): 1, (1, "F", "W"): 1, (1, "unknown", "unknown"): 2, (2, "M", "B"): 1,
     }
+
+
+def test_closed_rate_by_offense_and_hours(spark):
+    from crimelens.plans.profiles import closed_rate_by_offense, incidents_by_hour
+
+    rows = [
+        (1, 230, "01/05/2021 12:00:00 AM", "Adult Arrest", 1200),
+        (1, 230, "01/06/2021 12:00:00 AM", "Invest Cont", 1230),
+        (1, 230, "01/06/2021 12:00:00 AM", None, 5),  # NULL status counts as closed
+        (2, 510, "n/a", "UNK", 2359),
+        (2, 510, "02/01/2021 12:00:00 AM", "UNK ", 2400),  # not a time of day
+        (2, 510, "02/01/2021 12:00:00 AM", "UNK", 1075),  # minutes above 59
+    ]
+    df = spark.createDataFrame(rows, "area int, crm_cd int, date_occ string, status_desc string, time_occ int")
+    rates = {(r.year, r.crm_cd): (r.total_cases, r.closed_cases, r.closed_case_rate)
+             for r in closed_rate_by_offense(df).collect()}
+    assert rates[(2021, 230)][:2] == (3, 2) and abs(rates[(2021, 230)][2] - 200 / 3) < 1e-12
+    assert rates[(None, 510)] == (1, 0, 0.0)
+    assert rates[(2021, 510)] == (2, 1, 50.0)  # the padded status is not an open status
+    hours = {(r.area, r.hour): (r.incident_count, r.exact_noon) for r in incidents_by_hour(df).collect()}
+    assert hours == {(1, 12): (2, 1), (1, 0): (1, 0), (2, 23): (1, 0), (2, None): (2, 0)}
