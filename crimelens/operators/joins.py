@@ -111,12 +111,16 @@ def with_code_matches(
     texts = df.select(F.col(list_col).alias("__list")).where(F.col("__list").isNotNull()).distinct()
     per_text = (
         texts.select("__list", F.explode(tokens("__list")).alias("__code"))
-        .join(distinct_codes, "__code")
+        .join(broadcast_if_small(distinct_codes), "__code")
         .groupBy("__list")
         .agg(F.count("*").cast("int").alias(out_col))
     )
-    joined = df.join(per_text, df[list_col].eqNullSafe(per_text["__list"]), "left").drop("__list")
-    return joined.withColumn(out_col, F.coalesce(F.col(out_col), F.lit(0)))
+    # Rows without a code list match nothing; they skip the join, so a large
+    # share of NULL lists never lands in the one partition NULL keys hash to.
+    listed = df.where(F.col(list_col).isNotNull())
+    joined = listed.join(per_text, listed[list_col] == per_text["__list"], "left").drop("__list")
+    unlisted = df.where(F.col(list_col).isNull()).withColumn(out_col, F.lit(None).cast("int"))
+    return joined.unionByName(unlisted).withColumn(out_col, F.coalesce(F.col(out_col), F.lit(0)))
 
 
 def semi_join_codes(
