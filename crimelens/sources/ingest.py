@@ -19,6 +19,7 @@ from crimelens.functions.text import unicode_space_sql
 from crimelens.sources.mo_codes import declared, parse_mo_codes, read_mo_text
 from crimelens.sources.storage import job_dir
 from crimelens.sources.tables import (
+    read_parquet,
     CRIME_EXTRACTS,
     MO_CODE_LINES,
     SCHEMAS,
@@ -67,7 +68,7 @@ def read_source(spark: SparkSession, src: Source) -> DataFrame:
     """Read one manifest entry with its declared schema applied."""
     schema = SCHEMAS.get(src.schema) if src.schema else None
     if src.fmt == "parquet":
-        df = spark.read.parquet(src.path)
+        df = read_parquet(spark, src.path)
     elif src.fmt == "csv":
         reader = spark.read.option("header", True).option("escape", '"').option("nullValue", CSV_NULL_MARKER)
         reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

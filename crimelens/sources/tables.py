@@ -7,6 +7,7 @@ any other column through untouched, so an extract that gains a column keeps it.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -113,6 +114,8 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     values.
     """
     present = {f.name: f.dataType for f in df.schema.fields}
+    if all(present.get(f.name) == f.dataType for f in schema.fields):
+        return df
     cols: list[Column] = []
     for name, dtype in present.items():
         field = next((f for f in schema.fields if f.name == name), None)
@@ -126,9 +129,43 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+# Footer schemas of single-file tables, keyed by path, modification time and length.
+_FILE_SCHEMAS: dict[tuple[str, int, int], T.StructType] = {}
+_FILE_SCHEMA_LIMIT = 1024
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """``spark.read.parquet(path)``, reusing the stored schema of an unchanged single file.
+
+    Inferring a schema reads a footer on every call. For a table stored as one
+    file, the schema read last time is given to the reader again as long as
+    the file's modification time and length are the same, so a rewritten file
+    is inferred afresh. Folders of part files are always inferred, since new
+    part files may arrive without the folder looking changed.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        status = fs.getFileStatus(hpath)
+    except Py4JJavaError:
+        return spark.read.parquet(path)
+    if status.isDirectory():
+        return spark.read.parquet(path)
+    key = (path, status.getModificationTime(), status.getLen())
+    schema = _FILE_SCHEMAS.get(key)
+    if schema is None:
+        df = spark.read.parquet(path)
+        if len(_FILE_SCHEMAS) >= _FILE_SCHEMA_LIMIT:
+            _FILE_SCHEMAS.clear()
+        _FILE_SCHEMAS[key] = df.schema
+        return df
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` under ``base`` with its declared schema applied."""
-    df = spark.read.parquet(table_path(base, name))
+    df = read_parquet(spark, table_path(base, name))
     schema = SCHEMAS.get(name)
     return conform(df, schema) if schema is not None else df
 

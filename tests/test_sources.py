@@ -92,3 +92,21 @@ def test_ingest_all_replaces_earlier_output(spark, small_dir, scratch):
     codes = spark.read.parquet(table_path(f"{scratch}/curated", "mo_code_lines"))
     assert codes.columns == ["code", "description"]
     assert codes.where(F.col("code") == "").count() == 0
+
+
+def test_rewritten_single_file_is_read_with_its_new_schema(spark, scratch):
+    import time
+
+    import pyarrow as pa
+
+    from crimelens.sources.tables import read_parquet
+
+    path = f"{scratch}/one.parquet"
+    pq.write_table(pa.table({"k": pa.array([1, 2], pa.int64())}), path)
+    assert dict(read_parquet(spark, path).dtypes) == {"k": "bigint"}
+    assert dict(read_parquet(spark, path).dtypes) == {"k": "bigint"}  # second read reuses the stored schema
+    time.sleep(1.1)
+    pq.write_table(pa.table({"k": pa.array(["x", "yy", "zzz"]), "v": pa.array([1.0, 2.0, 3.0])}), path)
+    df = read_parquet(spark, path)
+    assert dict(df.dtypes) == {"k": "string", "v": "double"}
+    assert sorted(r.k for r in df.collect()) == ["x", "yy", "zzz"]
