@@ -11,9 +11,10 @@ Three rule sets answer the "top precincts per year" question:
   stripped of outer white space, rows with unusable values dropped; one
   position per precinct.
 
-Every variant aggregates first (one row per year and precinct, with map-side
-partial counts) and ranks afterwards, so the window only ever sees the small
-aggregated table, partitioned by year.
+Every variant aggregates first and ranks afterwards, so the window only ever
+sees the small aggregated table, partitioned by year. The aggregation itself
+counts rows per distinct raw date and name text before parsing them, so the
+parses run once per distinct text rather than once per incident.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from crimelens.functions.bands import OPEN_STATUSES, closed_flag
 from crimelens.functions.dates import DATE_TIME_PATTERN, lenient_year, strict_date, strict_year
 from crimelens.functions.text import strip_space, unicode_space_sql
 from crimelens.operators.ranking import rank_within, top_k_per_group
-from crimelens.operators.rates import rate_by_group
+from crimelens.operators.rates import percent, rate_by_group
 from crimelens.sources.tables import crime_reports
 
 POLICIES = ("keep_all", "non_null_area", "clean")
@@ -184,10 +185,52 @@ def rate_rows(incidents: DataFrame, policy: str = "keep_all", open_statuses=OPEN
     )
 
 
+def raw_text_counts(incidents: DataFrame, policy: str = "keep_all", open_statuses=OPEN_STATUSES) -> DataFrame:
+    """Counted rows and closed rows per distinct raw text combination the policy reads.
+
+    Occurrence dates are days and area names are divisions, so these
+    combinations are bounded by days x divisions (x statuses under ``clean``)
+    however many incidents there are. Grouping the raw texts first, with
+    map-side partial counts, means every date parse and name clean-up that
+    follows runs once per combination instead of once per incident.
+    """
+    if policy not in POLICIES:
+        raise ValueError(f"unknown row policy {policy!r}; expected one of {POLICIES}")
+    if policy == "clean":
+        rows = incidents.where(F.col("status_desc").isNotNull())
+        return rows.groupBy("date_occ", "area_name", "status_desc").agg(F.count(F.lit(1)).alias("rows"))
+    rows = incidents.where(F.col("area_name").isNotNull()) if policy == "non_null_area" else incidents
+    return rows.groupBy("date_occ", "area_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(closed_flag("status_desc", open_statuses)).alias("closed")
+    )
+
+
 def closed_rates(incidents: DataFrame, policy: str = "keep_all") -> DataFrame:
-    """Total, closed and closed-case rate per year and precinct, no cut-off."""
-    keep = "usable" if policy == "clean" else None
-    return rate_by_group(rate_rows(incidents, policy), ["year", "precinct"], "is_closed", keep_when=keep)
+    """Total, closed and closed-case rate per year and precinct, no cut-off.
+
+    A batch input is first counted per distinct raw text combination
+    (``raw_text_counts``) and the year and precinct are derived from those
+    few rows. A streaming input, which allows only one aggregation, is
+    aggregated once from the per-row values of ``rate_rows``.
+    """
+    if incidents.isStreaming:
+        keep = "usable" if policy == "clean" else None
+        return rate_by_group(rate_rows(incidents, policy), ["year", "precinct"], "is_closed", keep_when=keep)
+    counts = raw_text_counts(incidents, policy)
+    if policy == "clean":
+        year, precinct = lenient_year("date_occ"), strip_space("area_name")
+        keyed = counts.where(year.isNotNull() & precinct.isNotNull() & (precinct != "")).select(
+            year.alias("year"),
+            precinct.alias("precinct"),
+            "rows",
+            (F.col("rows") * closed_flag(strip_space("status_desc"))).alias("closed"),
+        )
+    else:
+        keyed = counts.select(strict_year("date_occ").alias("year"), F.col("area_name").alias("precinct"), "rows", "closed")
+    agg = keyed.groupBy("year", "precinct").agg(
+        F.sum("rows").cast("long").alias("total_cases"), F.sum("closed").cast("long").alias("closed_cases")
+    )
+    return agg.withColumn("closed_case_rate", percent(F.col("closed_cases"), F.col("total_cases")))
 
 
 def _ranked(incidents: DataFrame, policy: str, method: str, out_col: str, k: int | None) -> DataFrame:
@@ -226,13 +269,17 @@ def top_precincts_strict(incidents: DataFrame, k: int = TOP_K) -> DataFrame:
 
 # Spark SQL form of the dense-rank question; ``{crimes}`` is bound to a DataFrame.
 TOP_PRECINCTS_DENSE_SPARK_SQL = """
-WITH precinct_rates AS (
-    SELECT year(try_to_date(date_occ, :pattern)) AS year,
-           area_name AS precinct,
-           sum(CASE WHEN status_desc IN ('UNK', 'Invest Cont') THEN 0 ELSE 1 END) / count(*) * 100
-               AS closed_case_rate
+WITH raw_counts AS (
+    SELECT date_occ, area_name, count(*) AS rows,
+           sum(CASE WHEN status_desc IN ('UNK', 'Invest Cont') THEN 0 ELSE 1 END) AS closed
     FROM {crimes}
     WHERE area_name IS NOT NULL
+    GROUP BY date_occ, area_name
+), precinct_rates AS (
+    SELECT year(try_to_date(date_occ, :pattern)) AS year,
+           area_name AS precinct,
+           sum(closed) / sum(rows) * 100 AS closed_case_rate
+    FROM raw_counts
     GROUP BY 1, 2
 ), ranked_precincts AS (
     SELECT year, precinct, closed_case_rate,
