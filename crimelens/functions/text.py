@@ -18,10 +18,14 @@ from crimelens.functions._cols import ColumnOrName, as_col
 TOKEN_PATTERN = r"(?U)\S+"
 # Outer white space of any kind, at either end.
 OUTER_SPACE_PATTERN = r"(?sU)^\s+|\s+$"
-# Outer space characters (the Unicode space separators: plain, no-break,
-# ideographic and the typographic spaces), at either end. Tabs and line breaks
-# are not spaces and stay.
-OUTER_SPACE_CHARS_PATTERN = r"^\p{Zs}+|\p{Zs}+$"
+# The Unicode space separators (category Zs): space, no-break space, ogham
+# space mark, en quad to hair space, narrow no-break, medium mathematical and
+# ideographic space. Tabs and line breaks are not among them.
+SPACE_SEPARATORS = (
+    " \xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u202f\u205f\u3000"
+)
 
 
 def contains_phrase(col: ColumnOrName, phrase: str) -> Column:
@@ -50,7 +54,7 @@ def normalize_key(col: ColumnOrName) -> Column:
     A name typed with a leading no-break space still finds its station; tabs
     and line breaks are not spaces and are kept.
     """
-    return F.regexp_replace(F.upper(as_col(col)), OUTER_SPACE_CHARS_PATTERN, "")
+    return F.trim(F.upper(as_col(col)), F.lit(SPACE_SEPARATORS))
 
 
 def is_blank(col: ColumnOrName) -> Column:
