@@ -16,8 +16,6 @@ from crimelens.functions._cols import ColumnOrName, as_col
 
 # One maximal run of non-white-space characters.
 TOKEN_PATTERN = r"(?U)\S+"
-# Outer white space of any kind, at either end.
-OUTER_SPACE_PATTERN = r"(?sU)^\s+|\s+$"
 # The Unicode space separators (category Zs): space, no-break space, ogham
 # space mark, en quad to hair space, narrow no-break, medium mathematical and
 # ideographic space. Tabs and line breaks are not among them.
@@ -44,8 +42,12 @@ def contains_any(col: ColumnOrName, words: Iterable[str]) -> Column:
 
 
 def strip_space(col: ColumnOrName) -> Column:
-    """Remove outer white space of every kind (tabs and no-break spaces too)."""
-    return F.regexp_replace(as_col(col), OUTER_SPACE_PATTERN, "")
+    """Remove outer white space of every kind (tabs and no-break spaces too).
+
+    A character-set trim over the Unicode white-space set: the same result as
+    stripping ``(?U)\\s`` at both ends, without a regular expression per row.
+    """
+    return F.trim(as_col(col), F.lit(UNICODE_SPACE_CHARS))
 
 
 def normalize_key(col: ColumnOrName) -> Column:
