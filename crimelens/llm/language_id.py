@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crimelens.llm.common import stored
@@ -122,26 +122,23 @@ def train_languages(
     return LanguageModel(families, between, within)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, lang_pred, score`` for every row, from its whole text alone.
+def language_of(model: LanguageModel, text: Column) -> Column:
+    """``lang_pred`` and ``score`` of a whole text.
 
     A text that is NULL or has no letter is ``und`` with score 0. The score is
     the product of the confidences in the family and in the language.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [model.predict(t.as_py()) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
-                ["doc_id", "lang_pred", "score"],
-            )
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        found = [model.predict(t.as_py()) for t in texts]
+        columns = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return texts.mapInArrow(run, "doc_id long, lang_pred string, score double")
+    return predict(text.cast("string"))
 
 
-def held_out(id_col: str = "doc_id"):
+def held_out(id_col: str = "doc_id") -> Column:
     """True for the fifth of the documents that no model may learn from."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0, F.lit(True))
 
@@ -149,7 +146,8 @@ def held_out(id_col: str = "doc_id"):
 def document_languages(docs: DataFrame) -> DataFrame:
     """Language of every document, by a model trained on those that are not held out."""
     model = train_languages(docs.where(~held_out()))
-    return identify_languages(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+    found = docs.select("doc_id", held_out().alias("held_out"), language_of(model, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", "found.*")
 
 
 def document_languages_job(spark: SparkSession, base: str) -> DataFrame:
