@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 
 from crimelens.llm.sharding import kd_shards
 
-DIMS = {"source": F.col("source"), "length": F.col("n")}
-
 
 def deal(spark, rows, **how):
     docs = spark.createDataFrame(rows, "doc_id long, source string, n int, shard int")
-    return kd_shards(docs, DIMS, F.col("n"), **how).collect()
+    return kd_shards(docs, {"source": F.col("source"), "length": F.col("n")}, F.col("n"), **how).collect()
 
 
 def check(found, shards):
