@@ -41,8 +41,10 @@ def features(text: str) -> np.ndarray:
 
 def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [features(t.as_py()).tolist() for t in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.float64()))], ["label", "features"])
+        values = [features(t.as_py()) for t in batch.column(1)]
+        ends = pa.array(np.arange(len(values) + 1, dtype=np.int32) * FEATURES)
+        rows = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0), *values])))
+        yield pa.RecordBatch.from_arrays([batch.column(0), rows], ["label", "features"])
 
 
 def _fit_pairs(sample: DataFrame, names: list[str]) -> list[Pair]:
@@ -91,16 +93,23 @@ class LanguageModel:
 def train_languages(
     docs: DataFrame, text_col: str = "text", lang_col: str = "lang", rows_per_language: int = TRAINING_ROWS_PER_LANGUAGE
 ) -> LanguageModel:
-    """Fit the model on a bounded sample: per language, the ``rows_per_language`` texts with the smallest hash.
+    """Fit the model on a bounded sample: per language, up to ``rows_per_language`` different texts of smallest hash.
 
     Rows with a NULL text or label teach nothing. Without any labelled text the
     model answers ``und`` to everything; a single language is always predicted.
     """
-    order = Window.partitionBy("label").orderBy("hash", "text")
     labelled = docs.select(F.col(lang_col).cast("string").alias("label"), F.col(text_col).cast("string").alias("text"))
+    labelled = labelled.where("label is not null")
+    # Twice the rows wanted pass a first cut by hash, so that no task ever sorts a language's whole share.
+    rows = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()} or {"": 1}
+    shares = F.create_map(*[F.lit(x) for label, n in rows.items() for x in (label, 2.0 * rows_per_language / n)])
+    position = (F.shiftright("hash", 11) + (1 << 52)) / float(1 << 53)
+    order = Window.partitionBy("label").orderBy("hash")
     chosen = (
-        labelled.where("label is not null and text is not null")
+        labelled.where("text is not null")
         .withColumn("hash", F.xxhash64("text"))
+        .where(position < F.element_at(shares, F.col("label")))
+        .dropDuplicates(["label", "hash"])
         .withColumn("n", F.row_number().over(order))
         .where(F.col("n") <= rows_per_language)
         .select("label", "text")
@@ -135,7 +144,8 @@ def language_of(model: LanguageModel, text: Column) -> Column:
         columns = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
-    return predict(text.cast("string"))
+    # Marked so that a filter on the answer can't make Spark ask twice.
+    return predict.asNondeterministic()(text.cast("string"))
 
 
 def held_out(id_col: str = "doc_id") -> Column:
