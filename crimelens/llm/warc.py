@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import io
+import math
 import struct
 import uuid
 from collections.abc import Iterator
@@ -22,6 +23,8 @@ from crimelens.sources.tables import table_path
 # A frame is closed once it holds this much uncompressed data, a bundle once it holds this many compressed bytes.
 FRAME_BYTES = 262_144
 BUNDLE_BYTES = 268_435_456
+# Uncompressed records that one task reads back, about.
+READ_BYTES = 134_217_728
 # Numbers of the seekable Zstandard format: a skippable frame that holds the seek table, and the mark that ends it.
 SKIPPABLE_MAGIC = 0x184D2A5E
 SEEK_TABLE_MAGIC = 0x8F92EAB1
@@ -235,9 +238,12 @@ def read_bundles(index: DataFrame) -> DataFrame:
     """Read the records that ``index`` names, each by its frame and its offset in that frame.
 
     Returns ``page_id, payload_bytes, payload_digest, record_type, refers_to,
-    payload``; a revisit's payload is NULL.
+    payload``; a revisit's payload is NULL. Tasks are counted by the records'
+    bytes, since the index itself is far smaller than what it leads to.
     """
-    return index.repartition("bundle", F.floor(F.col("frame") / 64)).sortWithinPartitions("bundle", "frame", "record_offset").mapInArrow(
+    size = index.agg(F.sum("record_length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, math.ceil(size / READ_BYTES))
+    return index.repartition(tasks, "bundle", F.floor(F.col("frame") / 64)).sortWithinPartitions("bundle", "frame", "record_offset").mapInArrow(
         _read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
     )
 
