@@ -11,10 +11,12 @@ from crimelens.functions._cols import ColumnOrName, as_col
 def parse_currency(col: ColumnOrName) -> Column:
     """Delete every ``$`` and ``,`` and read the rest as a double.
 
-    Outer spaces are allowed; NULL, ``---``, empty and other non-numbers give
-    NULL rather than an error.
+    Outer spaces are allowed. NULL, ``---``, empty text and all else that is not
+    a plain decimal number give NULL rather than an error, also ``NaN`` and
+    other texts that a cast would accept.
     """
-    return F.trim(F.translate(as_col(col), "$,", "")).try_cast("double")
+    text = F.trim(F.translate(as_col(col), "$,", ""))
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), text.try_cast("double"))
 
 
 def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:

@@ -16,14 +16,6 @@ from crimelens.functions._cols import ColumnOrName, as_col
 
 # One maximal run of non-white-space characters.
 TOKEN_PATTERN = r"(?U)\S+"
-# The Unicode space separators (category Zs): space, no-break space, ogham
-# space mark, en quad to hair space, narrow no-break, medium mathematical and
-# ideographic space. Tabs and line breaks are not among them.
-SPACE_SEPARATORS = (
-    " \xa0\u1680"
-    + "".join(chr(c) for c in range(0x2000, 0x200B))
-    + "\u202f\u205f\u3000"
-)
 
 
 def contains_phrase(col: ColumnOrName, phrase: str) -> Column:
@@ -51,12 +43,12 @@ def strip_space(col: ColumnOrName) -> Column:
 
 
 def normalize_key(col: ColumnOrName) -> Column:
-    """Join key for names: upper-cased, outer spaces of every width removed.
+    """Join key for names: upper-cased, outer spaces removed.
 
-    A name typed with a leading no-break space still finds its station; tabs
-    and line breaks are not spaces and are kept.
+    Only plain spaces are: tabs, line breaks and no-break spaces are kept, so a
+    name typed with one of them shows up among the unmatched names.
     """
-    return F.trim(F.upper(as_col(col)), F.lit(SPACE_SEPARATORS))
+    return F.trim(F.upper(as_col(col)))
 
 
 def is_blank(col: ColumnOrName) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from crimelens.functions.bands import AGE_BANDS, UNKNOWN_AGE
 from crimelens.functions.geo import EARTH_RADIUS_KM
+from crimelens.functions.text import UNICODE_SPACE_CHARS
 
 
 def age_band_udf(
@@ -56,13 +57,15 @@ def has_code_udf(shared_codes):
 
     ``shared_codes`` is a broadcast variable holding a set of codes; each worker
     reads it once, so the set travels once per executor rather than per row.
-    NULL or empty code lists give False.
+    Lists are split at the same white space as in the native form. NULL or empty
+    code lists give False.
     """
+    spaces = dict.fromkeys(map(ord, UNICODE_SPACE_CHARS), " ")
 
     @F.pandas_udf(T.BooleanType())
     def has_code(codes: pd.Series) -> pd.Series:
         wanted = shared_codes.value
-        out = [isinstance(c, str) and not wanted.isdisjoint(c.split()) for c in codes]
+        out = [isinstance(c, str) and not wanted.isdisjoint(c.translate(spaces).split(" ")) for c in codes]
         return pd.Series(out, index=codes.index, dtype=bool)
 
     return has_code

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crimelens.functions.bands import OPEN_STATUSES, closed_flag
-from crimelens.functions.dates import DATE_TIME_PATTERN, lenient_year, strict_date, strict_year
+from crimelens.functions.dates import lenient_year, strict_date, strict_year
 from crimelens.functions.text import strip_space, unicode_space_sql
 from crimelens.operators.ranking import rank_within, top_k_per_group
 from crimelens.operators.rates import rate_by_group
@@ -224,33 +224,23 @@ def top_precincts_strict(incidents: DataFrame, k: int = TOP_K) -> DataFrame:
     return _ranked(incidents, "clean", "row_number", "rank", k)
 
 
-# Spark SQL form of the dense-rank question; ``{crimes}`` is bound to a DataFrame.
-TOP_PRECINCTS_DENSE_SPARK_SQL = """
-WITH precinct_rates AS (
-    SELECT year(try_to_date(date_occ, :pattern)) AS year,
-           area_name AS precinct,
-           sum(CASE WHEN status_desc IN ('UNK', 'Invest Cont') THEN 0 ELSE 1 END) / count(*) * 100
-               AS closed_case_rate
-    FROM {crimes}
-    WHERE area_name IS NOT NULL
-    GROUP BY 1, 2
-), ranked_precincts AS (
-    SELECT year, precinct, closed_case_rate,
-           dense_rank() OVER (PARTITION BY year ORDER BY closed_case_rate DESC) AS rank
-    FROM precinct_rates
+# Places of the precincts in the view of yearly closed-case rates, down to place ``k``.
+BEST_PLACES_SPARK_SQL = """
+WITH places AS (
+    SELECT *, dense_rank() OVER (PARTITION BY year ORDER BY closed_case_rate DESC) AS place FROM precinct_closed_rates
 )
-SELECT year, precinct, closed_case_rate, CAST(rank AS INT) AS rank
-FROM ranked_precincts
-WHERE rank <= :k
-ORDER BY year, rank, precinct
+SELECT year, precinct, closed_case_rate, place AS rank FROM places WHERE place <= :k ORDER BY year, place, precinct
 """
 
 
 def top_precincts_dense(spark: SparkSession, incidents: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Yearly precincts with dense rank at most ``k``, NULL precincts left out, in SQL."""
-    return spark.sql(
-        TOP_PRECINCTS_DENSE_SPARK_SQL, args={"pattern": DATE_TIME_PATTERN, "k": k}, crimes=incidents
-    )
+    """Yearly precincts with dense rank at most ``k``, NULL precincts left out, in SQL.
+
+    The rates are those of ``closed_rates``, offered to SQL as the view
+    ``precinct_closed_rates``.
+    """
+    closed_rates(incidents, "non_null_area").createOrReplaceTempView("precinct_closed_rates")
+    return spark.sql(BEST_PLACES_SPARK_SQL, args={"k": k})
 
 
 def top_precincts_report(spark: SparkSession, incidents: DataFrame, k: int = TOP_K) -> DataFrame:

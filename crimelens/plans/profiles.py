@@ -55,7 +55,7 @@ FROM delays
 GROUP BY 1, 2
 """
 
-_CODE = """CASE WHEN {c} IS NULL OR regexp_replace({c}, '^\\s+|\\s+$', '', 'g') IN ('', 'X', '-') THEN 'unknown'
+_CODE = """CASE WHEN {c} IS NULL OR upper(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')) IN ('', 'X', '-') THEN 'unknown'
             ELSE upper(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')) END"""
 
 VICTIM_PROFILE_BY_AREA_SQL = unicode_space_sql(f"""
@@ -108,8 +108,8 @@ def report_delay_by_area(incidents: DataFrame, late_days: int = LATE_REPORT_DAYS
 
 def victim_code(col: str) -> Column:
     """A one-letter victim code upper-cased and stripped; NULL, blank, ``X`` and ``-`` become ``unknown``."""
-    code = strip_space(col)
-    return F.when(F.col(col).isNull() | code.isin("", *UNKNOWN_CODES), F.lit(UNKNOWN)).otherwise(F.upper(code))
+    code = F.upper(strip_space(col))
+    return F.when(code.isNull() | code.isin("", *UNKNOWN_CODES), F.lit(UNKNOWN)).otherwise(code)
 
 
 def victim_profile_by_area(incidents: DataFrame) -> DataFrame:

@@ -159,21 +159,20 @@ def merge_reports(current: DataFrame | None, earlier: DataFrame, later: DataFram
     rows of equal priority the largest row value wins, which collapses exact
     repeats and makes the choice deterministic.
 
+    Columns that only one of the inputs has are kept, NULL for the others' rows.
+
     One shuffle on ``dr_no``. The maximum of a row struct is a sort-based
     aggregate with a partial step before the shuffle, so a report number
     repeated any number of times leaves each task as one row and cannot skew
     the reduce side.
     """
-    cols = [c for c in earlier.columns]
     parts = [
-        earlier.select(F.lit(False).alias("from_later_extract"), *cols),
-        later.select(F.lit(True).alias("from_later_extract"), *cols),
+        earlier.select(F.lit(False).alias("from_later_extract"), "*"),
+        later.select(F.lit(True).alias("from_later_extract"), "*"),
     ]
-    if current is not None:
-        parts.append(current.select("from_later_extract", *cols))
-    rows = union_by_name(parts)
-    others = [c for c in cols if c != "dr_no"]
-    best = F.max(F.struct(F.col("from_later_extract"), *[F.col(c) for c in others])).alias("__best")
+    rows = union_by_name(parts if current is None else [*parts, current])
+    others = [c for c in rows.columns if c not in ("dr_no", "from_later_extract")]
+    best = F.max(F.struct("from_later_extract", *others)).alias("__best")
     merged = rows.groupBy("dr_no").agg(best)
     return merged.select("dr_no", "__best.from_later_extract", *[F.col(f"__best.{c}").alias(c) for c in others])
 

@@ -25,9 +25,9 @@ from crimelens.functions.udfs import has_code_udf, haversine_udf
 from crimelens.operators.joins import (
     BROADCAST_ROW_LIMIT,
     broadcast_if_small,
-    fits,
     join_on_normalized_name,
     semi_join_codes,
+    small_code_list,
     with_code_matches,
 )
 from crimelens.sources.mo_codes import mo_codes, parse_mo_codes
@@ -44,7 +44,7 @@ _WEAPON_CODES = f"""(SELECT DISTINCT code FROM {_PARSED}
                      WHERE contains(lower(description), 'gun') OR contains(lower(description), 'weapon'))"""
 _TOKENS = unicode_space_sql("list_distinct(regexp_extract_all(mocodes, '\\S+'))")
 _LOCATED = "lat IS NOT NULL AND lon IS NOT NULL AND lat <> 0 AND lon <> 0"
-_KEY = "trim(upper({}))"
+_KEY = "trim(upper({}), ' ')"
 _HAVERSINE = """(6371.0 * 2 * atan2(sqrt(least(hh, 1.0)), sqrt(1 - least(hh, 1.0))))"""
 _H = """(pow(sin(radians(s.y - c.lat) / 2), 2)
          + cos(radians(c.lat)) * cos(radians(s.y)) * pow(sin(radians(s.x - c.lon) / 2), 2))"""
@@ -229,19 +229,16 @@ def weapon_incident_distance_udf(
 ) -> DataFrame:
     """``weapon_incident_distance`` with code test and distance as pandas UDFs.
 
-    The weapon codes are shared with every worker as a broadcast variable once
-    their number is checked against ``max_shared_codes``; a larger set is
-    matched by the native semi-join instead, and only the distance stays a UDF.
-    The native location filter runs first, so the UDFs see located rows only.
+    The weapon codes are shared with every worker as a broadcast variable. More
+    than ``max_shared_codes`` of them raise an error; ``weapon_incident_distance``
+    takes any number. The native location filter runs first, so the UDFs see
+    located rows only.
     """
-    spark = incidents.sparkSession
-    wanted = weapon_codes(codes)
-    rows = located(incidents)
-    if fits(wanted, max_shared_codes):
-        shared = spark.sparkContext.broadcast(frozenset(r["code"] for r in wanted.collect()))
-        rows = rows.where(has_code_udf(shared)("mocodes"))
-    else:
-        rows = with_code_matches(rows, "mocodes", wanted, out_col="__m").where(F.col("__m") > 0).drop("__m")
+    wanted = small_code_list(weapon_codes(codes), "code", max_shared_codes)
+    if wanted is None:
+        raise ValueError(f"more than {max_shared_codes} weapon codes; use weapon_incident_distance")
+    shared = incidents.sparkSession.sparkContext.broadcast(frozenset(wanted))
+    rows = located(incidents).where(has_code_udf(shared)("mocodes"))
     station_cols = broadcast_if_small(
         station_rows.select("division", F.col("x").alias("__sx"), F.col("y").alias("__sy"))
     )

@@ -10,6 +10,7 @@ many tasks as the input has file splits.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,12 +57,18 @@ class Source:
     ``text`` (one record per line). ``schema`` names a declared schema of the
     table catalogue; ``parse`` names a parser applied before writing
     (``mo_codes`` turns dictionary lines into code/description pairs).
+
+    A csv without a ``schema`` gets the types that its values have. With
+    ``multiline``, quoted csv fields may hold line breaks; each file is then read
+    by one task, so large extracts should come as many files. A csv record that
+    does not fit its schema stops the ingest.
     """
 
     path: str
     fmt: str = "parquet"
     schema: str | None = None
     parse: str | None = None
+    multiline: bool = False
 
 
 def read_source(spark: SparkSession, src: Source) -> DataFrame:
@@ -72,7 +79,8 @@ def read_source(spark: SparkSession, src: Source) -> DataFrame:
     elif src.fmt == "csv":
         reader = spark.read.option("header", True).option("escape", '"').option("nullValue", CSV_NULL_MARKER)
         reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        df = reader.schema(schema).csv(src.path) if schema is not None else reader.csv(src.path)
+        reader = reader.option("multiLine", src.multiline).option("mode", "FAILFAST")
+        df = (reader.schema(schema) if schema is not None else reader.option("inferSchema", True)).csv(src.path)
     elif src.fmt == "text":
         df = read_mo_text(spark, src.path)
     else:
@@ -104,13 +112,16 @@ def default_manifest(raw_base: str) -> dict[str, Source]:
 def ingest_tables(spark: SparkSession, manifest: Mapping[str, Source], out_base: str) -> DataFrame:
     """Write every manifest entry to ``<out_base>/<name>.parquet``; rows written per table.
 
-    Each count is computed by Spark from the written table (a footer-level
+    The tables are written side by side, so small ones don't leave a cluster
+    idle. Each count is computed by Spark from the written table (a footer-level
     count for Parquet), and the per-table counts form one small DataFrame.
     """
+    with ThreadPoolExecutor(max(1, len(manifest))) as pool:
+        write = lambda entry: write_table(read_source(spark, entry[1]), table_path(out_base, entry[0]))
+        list(pool.map(write, manifest.items()))
     counts = []
-    for name, src in manifest.items():
+    for name in manifest:
         path = table_path(out_base, name)
-        write_table(read_source(spark, src), path)
         counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table"), "rows"
         ))
@@ -142,7 +153,8 @@ def crime_sources(raw_base: str, fmt: str = "parquet", suffix: str = ".parquet")
     """Sources of both crime extracts under ``raw_base`` in format ``fmt``."""
     base = raw_base.rstrip("/")
     return {
-        label: Source(f"{base}/{name}{suffix}", fmt=fmt, schema=name) for label, name in CRIME_EXTRACTS.items()
+        label: Source(f"{base}/{name}{suffix}", fmt=fmt, schema=name, multiline=fmt == "csv")
+        for label, name in CRIME_EXTRACTS.items()
     }
 
 
@@ -172,8 +184,8 @@ def ingest_crime_csv(spark: SparkSession, csv_base: str, out_base: str) -> DataF
 
     Files are ``<name>.csv`` (a file or a folder of part files) with a header,
     comma separators, doubled quotes inside quoted fields and ``\\N`` for NULL.
-    They are read with the declared schema, so no inference pass runs, and
-    stored as one Parquet table per extract.
+    Fields may hold line breaks. They are read with the declared schema, so no
+    inference pass runs, and stored as one Parquet table per extract.
     """
     out = ingest_crime_extracts(spark, crime_sources(csv_base, fmt="csv", suffix=".csv"), out_base)
     return out.select(*CRIME_CSV_COLUMNS)

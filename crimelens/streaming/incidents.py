@@ -21,10 +21,12 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from crimelens.plans.precincts import closed_rates
 from crimelens.plans.victims import victim_age_group_counts
-from crimelens.plans.weapons import distance_by_group, weapon_distance_rows
+from crimelens.plans.weapons import weapon_distance_rows
 from crimelens.sources.mo_codes import mo_codes
 from crimelens.sources.storage import job_dir
 from crimelens.sources.tables import CRIME_EXTRACTS, CRIME_SCHEMA, stations, table_path
@@ -36,6 +38,14 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def _with_own_columns(spark: SparkSession, path: str, schema: T.StructType) -> T.StructType:
+    """``schema`` and, behind it, the columns that only the files under ``path`` have."""
+    p, fs = _hadoop_fs(spark, path)
+    if not fs.exists(p) or (fs.getFileStatus(p).isDirectory() and not fs.listStatus(p)):
+        return schema
+    return T.StructType([*schema, *(f for f in spark.read.parquet(path).schema if f.name not in schema.names)])
+
+
 def arriving_files(spark: SparkSession, path: str, schema=CRIME_SCHEMA, max_files_per_trigger: int | None = None):
     """A stream of the Parquet files under ``path`` with ``schema``.
 
@@ -55,14 +65,18 @@ def arriving_files(spark: SparkSession, path: str, schema=CRIME_SCHEMA, max_file
 def crime_stream(
     spark: SparkSession, sources: Mapping[str, str], max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Both extracts as one stream, with a leading ``extract`` column naming each row's source."""
-    parts = [
-        arriving_files(spark, path, CRIME_SCHEMA, max_files_per_trigger).select(F.lit(label).alias("extract"), "*")
-        for label, path in sources.items()
-    ]
+    """Both extracts as one stream, with a leading ``extract`` column naming each row's source.
+
+    Columns beyond the declared ones are carried along when the files already
+    there at the start have them.
+    """
+    parts = []
+    for label, path in sources.items():
+        files = arriving_files(spark, path, _with_own_columns(spark, path, CRIME_SCHEMA), max_files_per_trigger)
+        parts.append(files.select(F.lit(label).alias("extract"), "*"))
     out = parts[0]
     for df in parts[1:]:
-        out = out.unionByName(df)
+        out = out.unionByName(df, allowMissingColumns=True)
     return out
 
 
@@ -80,14 +94,13 @@ def _replace_table(path: str) -> Callable[[DataFrame, int], None]:
 
 def run_aggregate(
     result: DataFrame, name: str, out_dir: str, once: bool = True
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Run the streaming aggregate ``result``, keeping ``<out_dir>/result`` current.
 
     Progress and state live in ``<out_dir>/checkpoint``; a restart over the
     same folder resumes where the last finished batch stopped. With ``once``
     the query processes what has arrived and stops (``availableNow``), and
-    the result table is returned; otherwise it keeps running and the started
-    query's table is returned as it stands.
+    the result table is returned; otherwise the running query is returned.
     """
     spark = result.sparkSession
     table = f"{out_dir}/result"
@@ -97,15 +110,17 @@ def run_aggregate(
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .foreachBatch(_replace_table(table))
     )
-    if once:
-        writer.trigger(availableNow=True).start().awaitTermination()
-    else:
-        writer.start()
+    if not once:
+        return writer.start()
+    writer.trigger(availableNow=True).start().awaitTermination()
     return spark.read.parquet(table)
 
 
-def append_incidents(stream: DataFrame, out_dir: str, once: bool = True) -> DataFrame:
-    """Append every arriving crime row, once, to the Parquet table ``<out_dir>/table``."""
+def append_incidents(stream: DataFrame, out_dir: str, once: bool = True) -> DataFrame | StreamingQuery:
+    """Append every arriving crime row, once, to the Parquet table ``<out_dir>/table``.
+
+    Returns the table, or the running query when ``once`` is false.
+    """
     spark = stream.sparkSession
     table = f"{out_dir}/table"
     writer = (
@@ -114,10 +129,10 @@ def append_incidents(stream: DataFrame, out_dir: str, once: bool = True) -> Data
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .option("path", table)
     )
-    query = writer.trigger(availableNow=True).start() if once else writer.start()
-    if once:
-        query.awaitTermination()
-    return spark.read.parquet(table)
+    if not once:
+        return writer.start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return spark.read.option("mergeSchema", True).parquet(table)
 
 
 def closed_rates_stream(stream: DataFrame) -> DataFrame:
@@ -130,14 +145,33 @@ def victim_age_groups_stream(stream: DataFrame) -> DataFrame:
     return victim_age_group_counts(stream)
 
 
-def weapon_distance_stream(stream: DataFrame, station_rows: DataFrame, codes: DataFrame) -> DataFrame:
-    """Running weapon-incident count and mean station distance per division.
+def run_weapon_distance(
+    stream: DataFrame, station_rows: DataFrame, codes: DataFrame, out_dir: str, once: bool = True
+) -> DataFrame | StreamingQuery:
+    """Weapon-incident count and mean station distance per division, over all files so far.
 
-    The stations and the dictionary are fixed tables joined to each batch;
-    the state holds one (sum, count) pair per division.
+    Every micro-batch runs the same operators as the batch job, so any number of
+    weapon codes will do, and stores its sums per division under its batch id. A
+    batch that is run again replaces its own sums. The result adds up the stored
+    sums; with ``once`` false the running query is returned instead.
     """
-    rows = weapon_distance_rows(stream, station_rows, codes)
-    return distance_by_group(rows, ["division"]).select("division", "average_distance", "incident_count")
+    sums = f"{out_dir}/sums"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        rows = weapon_distance_rows(batch, station_rows, codes).groupBy("division").agg(
+            F.sum("distance_km").alias("distance"),
+            F.count("distance_km").alias("measured"),
+            F.count(F.lit(1)).alias("incidents"),
+        )
+        rows.write.mode("overwrite").parquet(f"{sums}/batch={batch_id}")
+
+    writer = stream.writeStream.queryName("weapon_distance").option("checkpointLocation", f"{out_dir}/progress").foreachBatch(add)
+    if not once:
+        return writer.start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return stream.sparkSession.read.parquet(sums).groupBy("division").agg(
+        F.try_divide(F.sum("distance"), F.sum("measured")).alias("average_distance"), F.sum("incidents").alias("incident_count")
+    )
 
 
 # Columns reported by the incremental ingest; the stored table keeps every column.
@@ -171,5 +205,4 @@ def stream_victim_age_groups_job(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_weapon_distance_job(spark: SparkSession, base: str) -> DataFrame:
     out = job_dir(spark, "stream_weapon_incident_distance", base)
-    result = weapon_distance_stream(crime_stream(spark, crime_sources(base)), stations(spark, base), mo_codes(spark, base))
-    return run_aggregate(result, "weapon_distance", out)
+    return run_weapon_distance(crime_stream(spark, crime_sources(base)), stations(spark, base), mo_codes(spark, base), out)

@@ -16,7 +16,6 @@ import regex
 EXTRACTS = ("crime_reports_2010_2019", "crime_reports_2020_2025")
 OPEN = {"UNK", "Invest Cont"}
 LINE = regex.compile(r"^\s*(\S+)\s+(\S.*)$", regex.S)
-OUTER_SPACES = regex.compile(r"^\p{Zs}+|\p{Zs}+$")
 
 
 def table(base: str, name: str) -> pd.DataFrame:
@@ -105,7 +104,7 @@ def weapon_codes(base: str) -> set[str]:
 
 
 def name_key(text):
-    return None if text is None else OUTER_SPACES.sub("", text.upper())
+    return None if text is None else text.upper().strip(" ")
 
 
 def haversine(lat1, lon1, lat2, lon2) -> float:
