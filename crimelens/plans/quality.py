@@ -191,6 +191,32 @@ def upsert_reports(spark: SparkSession, table: str, earlier: DataFrame, later: D
     return spark.read.parquet(version_path(table, nxt))
 
 
+def status_transitions(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Reports per pair of case statuses before and after their re-issue.
+
+    Statuses are compared without outer white space; NULL is one of its own. A
+    report with several statuses in an extract counts under each of its pairs.
+    Only number and status are read, and repeats go before the join.
+    """
+    statuses = lambda df, name: df.where(F.col("dr_no").isNotNull()).select("dr_no", strip_space("status_desc").alias(name)).distinct()
+    pairs = statuses(earlier, "from_status").join(statuses(later, "to_status"), "dr_no")
+    return pairs.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("report_count"))
+
+
+# DuckDB form of the status pairs.
+STATUS_TRANSITIONS_SQL = unicode_space_sql("""
+SELECT regexp_replace(a.status_desc, '^\\s+|\\s+$', '', 'g') AS from_status,
+       regexp_replace(b.status_desc, '^\\s+|\\s+$', '', 'g') AS to_status, count(DISTINCT dr_no) AS report_count
+FROM crime_reports_2010_2019 a JOIN crime_reports_2020_2025 b USING (dr_no)
+GROUP BY 1, 2
+""")
+
+
+def status_transitions_job(spark: SparkSession, base: str) -> DataFrame:
+    earlier, later = (crime_extract(spark, base, label) for label in CRIME_EXTRACTS)
+    return status_transitions(earlier, later)
+
+
 def validate_crime_reports_job(spark: SparkSession, base: str) -> DataFrame:
     quarantine = f"{job_dir(spark, 'validate_crime_reports', base)}/quarantine"
     return validate_crime_reports(crime_reports(spark, base, with_extract=True), quarantine)

@@ -340,6 +340,42 @@ def station_key_collisions(station_rows: DataFrame) -> DataFrame:
     return agg.where(F.col("station_rows") > 1)
 
 
+def nearest_station_distance(incidents: DataFrame, station_rows: DataFrame, max_stations: int = 1_000) -> DataFrame:
+    """Each located incident's nearest station of any division, and the distance to its own division's.
+
+    The station list is fetched once, checked against ``max_stations``, and
+    measured inside the scan's stage: incidents are neither shuffled nor
+    multiplied. Ties go to the lowest ``fid``; without a station of its own
+    division an incident has a NULL ``own_distance_km``.
+    """
+    found = station_rows.select("fid", "division", normalize_key("division"), "x", "y").limit(max_stations + 1).collect()
+    if len(found) > max_stations:
+        raise ValueError(f"more than {max_stations} stations")
+    posts = F.array(*[F.struct(*map(F.lit, r)) for r in found]).cast(
+        "array<struct<fid: bigint, division: string, key: string, x: double, y: double>>"
+    )
+    measured = F.transform(
+        posts,
+        lambda s: F.struct(haversine_km("lat", "lon", s["y"], s["x"]).alias("km"), *[s[c].alias(c) for c in ("fid", "division", "key")]),
+    )
+    rows = located(incidents).select(
+        "dr_no", "area_name", F.filter(measured, lambda s: s["km"].isNotNull()).alias("near")
+    )
+    own = F.filter("near", lambda s: s["key"] == normalize_key("area_name"))
+    return rows.select("dr_no", "area_name", F.array_min("near").alias("nearest"), F.array_min(own)["km"].alias("own_distance_km")).select(
+        "dr_no",
+        "area_name",
+        F.col("nearest.fid").alias("nearest_fid"),
+        F.col("nearest.division").alias("nearest_division"),
+        F.col("nearest.km").alias("nearest_distance_km"),
+        "own_distance_km",
+    )
+
+
+def nearest_station_distance_job(spark: SparkSession, base: str) -> DataFrame:
+    return nearest_station_distance(crime_reports(spark, base), stations(spark, base))
+
+
 def weapon_code_set_job(spark: SparkSession, base: str) -> DataFrame:
     return weapon_codes(mo_codes(spark, base))
 

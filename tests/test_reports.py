@@ -150,3 +150,26 @@ def test_all_analyses_report_every_table_and_answer(spark, small_dir, scratch):
     assert len(found) == 10 and all(n > 0 for n in found.values())
     assert found["ingest", "police_stations"] == spark.read.parquet(f"{small_dir}/police_stations.parquet").count()
     assert found["analysis", "victim_age_groups"] == 4
+
+
+def test_nearest_station_of_any_division(spark):
+    stations = spark.createDataFrame(
+        [(3, "B", -118.0, 34.0), (2, "b ", -118.0, 34.0), (1, "A", -118.0, 35.0), (4, None, None, None)], "fid long, division string, x double, y double"
+    )
+    df = crimes(spark, located(1, "a", "1"), located(2, None, "1", lat=34.9), located(3, "B", "1", lat=0.0), located(4, "B", "1"))
+    found = {r.dr_no: tuple(r)[2:] for r in weapons.nearest_station_distance(df, stations).collect()}
+    assert found == {
+        1: (2, "b ", 0.0, pytest.approx(111.19, abs=0.01)),
+        2: (1, "A", pytest.approx(11.119, abs=0.001), None),
+        4: (2, "b ", 0.0, 0.0),
+    }
+    with pytest.raises(ValueError):
+        weapons.nearest_station_distance(df, stations, max_stations=3)
+
+
+def test_status_pairs_count_reports_once(spark):
+    rows = lambda *pairs: crimes(spark, *[{"dr_no": n, "status_desc": s} for n, s in pairs])
+    earlier = rows((1, "UNK "), (1, "UNK"), (2, None), (3, "UNK"), (None, "UNK"))
+    later = rows((1, "Arrest"), (1, "UNK"), (2, "Arrest"), (4, "UNK"), (None, "UNK"))
+    found = {tuple(r) for r in quality.status_transitions(earlier, later).collect()}
+    assert found == {("UNK", "Arrest", 1), ("UNK", "UNK", 1), (None, "Arrest", 1)}
