@@ -27,6 +27,9 @@ CRIME_DEFECTS = (
     "repeated_row",
 )
 
+# Copies of a row that one array holds at most while they are written out.
+COPIES_PER_RUN = 4096
+
 _RAW = """(SELECT '2010_2019' AS extract, * FROM crime_reports_2010_2019
            UNION ALL SELECT '2020_2025', * FROM crime_reports_2020_2025)"""
 
@@ -89,26 +92,28 @@ def row_defects(rows: DataFrame) -> dict[str, Column]:
 
 
 def crime_defects(tagged: DataFrame) -> DataFrame:
-    """Distinct defective rows per extract with ``copies`` and their ``defects`` list.
+    """Every defective row of each extract with its ``defects`` list.
 
-    Identical rows of one extract are grouped first (one shuffle on all
-    columns, with partial counts per task), so a row repeated any number of
-    times is one quarantine row whose ``copies`` says how many input rows it
-    stands for; its later copies are the ``repeated_row`` defect.
+    Identical rows of one extract are counted first (one shuffle on all columns,
+    with partial counts per task) and then written out again. The first is judged
+    by its values alone; each later one also has the defect ``repeated_row``.
+    Copies come back in runs of ``COPIES_PER_RUN``, so that a row repeated any
+    number of times never makes a long array.
     """
-    cols = [c for c in tagged.columns if c != "extract"]
-    grouped = tagged.groupBy("extract", *cols).agg(F.count(F.lit(1)).alias("copies"))
-    tests = row_defects(grouped)
-    tests["repeated_row"] = F.col("copies") > 1
+    copies = tagged.groupBy(*tagged.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    runs = copies.withColumn("__run", F.explode(F.expr(f"sequence(0L, (__copies - 1) div {COPIES_PER_RUN})")))
+    first = F.col("__run") * COPIES_PER_RUN + 1
+    last = F.least(F.col("__copies"), first + (COPIES_PER_RUN - 1))
+    rows = runs.withColumn("__copy", F.explode(F.sequence(first, last)))
+    tests = row_defects(rows) | {"repeated_row": F.col("__copy") > 1}
     names = F.filter(F.array(*[F.when(t, F.lit(n)) for n, t in tests.items()]), lambda x: x.isNotNull())
-    return grouped.withColumn("defects", names).where(F.size("defects") > 0)
+    return rows.withColumn("defects", names).where(F.size("defects") > 0).drop("__copies", "__run", "__copy")
 
 
 def crime_defect_counts(quarantine: DataFrame) -> DataFrame:
-    """Rows per extract and defect; later copies of a repeated row count once each."""
-    exploded = quarantine.select("extract", "copies", F.explode("defects").alias("defect"))
-    weight = F.when(F.col("defect") == "repeated_row", F.col("copies") - 1).otherwise(F.col("copies"))
-    return exploded.groupBy("extract", "defect").agg(F.sum(weight).cast("bigint").alias("rows"))
+    """Rows per extract and defect."""
+    found = quarantine.select("extract", F.explode("defects").alias("defect"))
+    return found.groupBy("extract", "defect").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def validate_crime_reports(tagged: DataFrame, quarantine_path: str) -> DataFrame:

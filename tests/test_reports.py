@@ -102,6 +102,10 @@ def test_defect_counts(spark, scratch):
     df = crimes(spark, good, good, good, good | {"dr_no": 2, "area_name": " A"}, good | {"dr_no": 3, "date_occ": "n/a", "lat": 0.0}, extract="x")
     found = {(r.defect, r["rows"]) for r in quality.validate_crime_reports(df, f"{scratch}/quarantine").collect()}
     assert found == {("repeated_row", 2), ("padded_area", 1), ("bad_date", 1), ("no_location", 1)}
+    stored = spark.read.parquet(f"{scratch}/quarantine")
+    assert sorted(r.dr_no for r in stored.collect()) == [1, 1, 2, 3]
+    many = df.limit(1).crossJoin(spark.range(10_000)).drop("id")
+    assert quality.validate_crime_reports(many, f"{scratch}/many").first()["rows"] == 9_999
 
 
 def test_merge_keeps_columns_of_either_extract(spark, scratch):
