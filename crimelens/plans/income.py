@@ -195,12 +195,8 @@ def income_defects(income: DataFrame) -> DataFrame:
 
 def defect_counts(quarantine: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Rows per defect (and ``keys``) from a quarantine table of ``defects`` lists."""
-    weight = F.col("copies") if "copies" in quarantine.columns else F.lit(1)
-    return (
-        quarantine.select(*keys, F.explode("defects").alias("defect"), weight.alias("__w"))
-        .groupBy(*keys, "defect")
-        .agg(F.sum("__w").cast("bigint").alias("rows"))
-    )
+    found = quarantine.select(*keys, F.explode("defects").alias("defect"))
+    return found.groupBy(*keys, "defect").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def validate_income_rows(income: DataFrame, quarantine_path: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from crimelens.functions.dates import strict_date
 from crimelens.functions.text import is_blank, strip_space, unicode_space_sql
+from crimelens.plans.income import defect_counts
 from crimelens.sources.storage import job_dir
 from crimelens.sources.tables import CRIME_EXTRACTS, crime_extract, crime_reports, union_by_name
 
@@ -110,12 +111,6 @@ def crime_defects(tagged: DataFrame) -> DataFrame:
     return rows.withColumn("defects", names).where(F.size("defects") > 0).drop("__copies", "__run", "__copy")
 
 
-def crime_defect_counts(quarantine: DataFrame) -> DataFrame:
-    """Rows per extract and defect."""
-    found = quarantine.select("extract", F.explode("defects").alias("defect"))
-    return found.groupBy("extract", "defect").agg(F.count(F.lit(1)).alias("rows"))
-
-
 def validate_crime_reports(tagged: DataFrame, quarantine_path: str) -> DataFrame:
     """Write defective rows to ``quarantine_path`` and count rows per extract and defect.
 
@@ -123,7 +118,7 @@ def validate_crime_reports(tagged: DataFrame, quarantine_path: str) -> DataFrame
     back from the written quarantine table, which also cuts the lineage.
     """
     crime_defects(tagged).write.mode("overwrite").parquet(quarantine_path)
-    return crime_defect_counts(tagged.sparkSession.read.parquet(quarantine_path))
+    return defect_counts(tagged.sparkSession.read.parquet(quarantine_path), ("extract",))
 
 
 # ---- report merge -------------------------------------------------------
