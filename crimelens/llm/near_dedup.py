@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crimelens.llm.common import stored
@@ -24,10 +24,12 @@ TARGET_RECALL = 0.99999
 # Largest node that is compared exhaustively, in documents and in shingles.
 NODE_DOCS = 512
 NODE_SHINGLES = 2_000_000
-# Levels at which a node that is too large branches again.
-MAX_DEPTH = 3
 # Documents of a large node that every one of its blocks is compared with.
 PIVOTS = 4
+# Shingles read to find the common ones, and the most of those that are told apart by their number.
+# Both only set the order in which shingles are tried: a poor order costs time, never a link.
+COUNTED_SHINGLES = 20_000_000
+COMMON_SHINGLES = 500_000
 
 _RANDOM = np.random.default_rng(20_011)
 _BYTE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
@@ -189,66 +191,159 @@ def _compare_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield links()
 
 
-def _nodes(sets: DataFrame, trees: int, functions: int) -> DataFrame:
-    """Which documents meet in which node (``doc_id, node``), over all trees.
+def _too_large() -> Column:
+    return (F.col("docs") > NODE_DOCS) | (F.col("weight") > NODE_SHINGLES)
 
-    A tree's root branches by the document's smallest shingle under the tree's
-    hash function. A node of two or more documents is compared as it is when it
-    is small. A larger one does two things. It is cut into blocks, each with the
-    same few pivots, so that a crowd of near copies is tied together without
-    one task holding it. And it branches again by the next function's smallest
-    shingle, which brings its most similar documents together in small nodes.
-    Nodes of different trees that hold the same documents are compared once.
+
+def _node_sizes(*more: Column) -> list[Column]:
+    """Aggregates of a node's members; nodes that agree in all of ``SAME_NODE`` hold the same documents."""
+    return [
+        F.count(F.lit(1)).alias("docs"),
+        F.sum("n_shingles").alias("weight"),
+        F.sum(F.shiftright(F.xxhash64("doc_id"), 20)).alias("same"),
+        F.min("doc_id").alias("first"),
+        *more,
+    ]
+
+
+SAME_NODE = ("docs", "weight", "same", "first")
+
+
+def _nodes(sets: DataFrame, trees: int) -> tuple[DataFrame, DataFrame]:
+    """Which documents meet in which node (``doc_id, node``), and the documents of nodes that are too large.
+
+    Each tree branches by the document's smallest shingle under the tree's hash
+    function. A node of two or more documents is compared as it is when it is
+    small. A larger one is cut into blocks, each with the same few pivots, which
+    ties a crowd of near copies together without one task holding it. Pairs that
+    this leaves open are for ``_crowd_nodes``. Nodes of different trees that
+    hold the same documents are compared once.
     """
     members = stored(
         sets.select("doc_id", "n_shingles", F.posexplode(F.slice("tokens", 1, trees)).alias("tree", "token")).select(
-            "doc_id", "n_shingles", "tree", F.xxhash64("tree", "token").alias("node")
+            "doc_id", "n_shingles", F.xxhash64("tree", "token").alias("node")
         ),
         "members",
     )
-    found: list[DataFrame] = []
-    for depth in range(1, MAX_DEPTH + 1):
-        sizes = stored(
-            members.groupBy("node")
-            .agg(
-                F.count(F.lit(1)).alias("docs"),
-                F.sum("n_shingles").alias("weight"),
-                F.sum(F.shiftright(F.xxhash64("doc_id"), 20)).alias("same"),
-                F.min("doc_id").alias("first"),
-            )
-            .where("docs > 1"),
-            "nodes",
-        )
-        fits = (F.col("docs") <= NODE_DOCS) & (F.col("weight") <= NODE_SHINGLES)
-        distinct = sizes.where(fits).groupBy("docs", "weight", "same", "first").agg(F.min("node").alias("node"))
-        found.append(members.join(distinct.select("node"), "node").select("doc_id", "node"))
-        large = sizes.where(~fits)
-        if large.isEmpty():
-            break
-        blocks = F.greatest(F.ceil(F.col("docs") / NODE_DOCS), F.ceil(F.col("weight") / NODE_SHINGLES)).cast("long")
-        large = broadcast_if_small(large.select("node", blocks.alias("blocks")))
-        crowd = stored(members.join(large, "node"), "crowd")
-        found.append(
-            crowd.select("doc_id", F.xxhash64(F.lit(depth), "node", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("node"))
-        )
-        pivots = (
-            crowd.groupBy("node", "blocks", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(PIVOTS)).alias("part"))
-            .agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(2)).alias("h"), "doc_id")).alias("pivot"))
-            .select(F.col("pivot.doc_id").alias("doc_id"), "node", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block"))
-        )
-        found.append(pivots.select("doc_id", F.xxhash64(F.lit(depth), "node", "block").alias("node")))
-        if depth < MAX_DEPTH:
-            token = F.element_at("tokens", (F.col("tree") + depth) % functions + 1)
-            members = stored(
-                crowd.join(sets.select("doc_id", "tokens"), "doc_id").select(
-                    "doc_id", "n_shingles", "tree", F.xxhash64(F.lit(depth), "node", token).alias("node")
-                ),
-                "members",
-            )
-    out = found[0]
-    for more in found[1:]:
-        out = out.union(more)
-    return out
+    sizes = members.groupBy("node").agg(*_node_sizes()).where("docs > 1")
+    sizes = stored(sizes.groupBy(*SAME_NODE).agg(F.min("node").alias("node")), "nodes")
+    small = members.join(sizes.where(~_too_large()).select("node"), "node").select("doc_id", "node")
+    blocks = F.greatest(F.ceil(F.col("docs") / NODE_DOCS), F.ceil(F.col("weight") / NODE_SHINGLES)).cast("long")
+    large = broadcast_if_small(sizes.where(_too_large()).select("node", blocks.alias("blocks")))
+    crowd = stored(members.join(large, "node"), "crowd")
+    dealt = crowd.select("doc_id", F.xxhash64("node", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("node"))
+    pivots = (
+        crowd.groupBy("node", "blocks", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(PIVOTS)).alias("part"))
+        .agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(2)).alias("h"), "doc_id")).alias("pivot"))
+        .select(F.col("pivot.doc_id").alias("doc_id"), "node", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block"))
+        .select("doc_id", F.xxhash64("node", "block").alias("node"))
+    )
+    return small.union(dealt).union(pivots), crowd.select("doc_id", "n_shingles").distinct()
+
+
+def _all_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for text in batch.column(0):
+            yield pa.RecordBatch.from_arrays([pa.array(shingle_set(text.as_py()).view(np.int64))], ["shingle"])
+
+
+def rarest(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The rarest shingles of a set, so many that two linked sets always have one of them in common.
+
+    ``common`` holds sorted shingles and ``counts`` how often each occurs; all
+    others count as rarer. Linked sets share at least ``MIN_PERCENT`` of either
+    set. If all they share came after these first shingles in an order that is
+    the same for all sets, too few would be left for that.
+    """
+    load = np.zeros(len(shingles), np.int64)
+    if len(common):
+        at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+        load = np.where(common[at] == shingles, counts[at], 0)
+    first = len(shingles) + 1 + (-len(shingles) * MIN_PERCENT // 100)
+    return shingles[np.lexsort((shingles, load))[:first]]
+
+
+def _rare_members(common: np.ndarray, counts: np.ndarray):
+    """Each document once for every one of its rarest shingles."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, text, size, component in zip(*batch.columns):
+                nodes = rarest(shingle_set(text.as_py()), common, counts).view(np.int64)
+                same = [pa.array(np.full(len(nodes), x.as_py(), np.int64)) for x in (doc, size, component)]
+                yield pa.RecordBatch.from_arrays([*same, pa.array(nodes)], ["doc_id", "n_shingles", "component", "node"])
+
+    return run
+
+
+def _crowd_nodes(texts: DataFrame, crowd: DataFrame, groups: DataFrame) -> DataFrame:
+    """Nodes (``doc_id, node``) in which every linked pair of the ``crowd`` meets that ``groups`` does not connect yet.
+
+    Here a node is one of the rarest shingles of its documents (see ``rarest``),
+    so what a crowd has in common no longer brings it together. A node whose
+    documents are all in one group has nothing left to find. Of a node that is
+    still too large, every two blocks are compared by themselves, except blocks
+    of one and the same group.
+    """
+    crowd = stored(
+        crowd.join(broadcast_if_small(groups.withColumnRenamed("id", "doc_id")), "doc_id", "left").select(
+            "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")
+        ),
+        "crowd",
+    )
+    held = texts.join(broadcast_if_small(crowd), "doc_id").select("doc_id", "text", "n_shingles", "component")
+    total = crowd.agg(F.sum("n_shingles")).first()[0]
+    part = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_000)) < int(1_000_000 * min(1.0, COUNTED_SHINGLES / total))
+    often = (
+        held.where(part).select("text").mapInArrow(_all_shingles, "shingle long")
+        .groupBy("shingle").count().where("count > 1")
+        .orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).toArrow()
+    )
+    common, counts = often["shingle"].to_numpy().view(np.uint64), often["count"].to_numpy()
+    order = np.argsort(common)
+    members = stored(
+        held.mapInArrow(_rare_members(common[order], counts[order]), "doc_id long, n_shingles long, component long, node long"),
+        "rare-members",
+    )
+    sizes = members.groupBy("node").agg(*_node_sizes(F.min("component").alias("low"), F.max("component").alias("high")))
+    sizes = stored(sizes.where("low <> high").groupBy(*SAME_NODE).agg(F.min("node").alias("node")), "rare-nodes")
+    small = members.join(broadcast_if_small(sizes.where(~_too_large()).select("node")), "node").select("doc_id", "node")
+    large = sizes.where(_too_large()).select("node")
+    if large.isEmpty():
+        return small
+    # A group that fills blocks gets its own; the others of a node share some. Two blocks fit one node.
+    rest = stored(members.join(broadcast_if_small(large), "node"), "rare-crowd")
+    needed = F.ceil(F.greatest(F.sum("docs") * 2 / NODE_DOCS, F.sum("weight") * 2 / NODE_SHINGLES)).cast("long")
+    per_group = rest.groupBy("node", "component").agg(F.count(F.lit(1)).alias("docs"), F.sum("n_shingles").alias("weight"))
+    fills = (F.col("docs") * 2 > NODE_DOCS) | (F.col("weight") * 2 > NODE_SHINGLES)
+    owner = F.when(fills, F.col("component"))
+    blocks = stored(per_group.groupBy("node", owner.alias("owner")).agg(needed.alias("blocks")), "blocks")
+    own = blocks.where("owner is not null").select("node", F.col("owner").alias("component"), F.col("blocks").alias("own_blocks"))
+    shared = blocks.where("owner is null").select("node", F.col("blocks").alias("shared_blocks"))
+    number = F.pmod(F.xxhash64("doc_id"), F.coalesce("own_blocks", "shared_blocks"))
+    placed = (
+        rest.join(broadcast_if_small(own), ["node", "component"], "left")
+        .join(broadcast_if_small(shared), "node", "left")
+        .select("doc_id", "node", F.when(F.col("own_blocks").isNotNull(), F.col("component")).alias("owner"), number.alias("block"))
+    )
+    every = blocks.select("node", "owner", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block"))
+    other = every.select("node", F.col("owner").alias("owner2"), F.col("block").alias("block2"))
+    here, there = F.xxhash64(F.lit(1), "owner", "block"), F.xxhash64(F.lit(1), "owner2", "block2")
+    pairs = placed.join(broadcast_if_small(other), "node").where("owner is null or owner2 is null or owner <> owner2")
+    return small.union(pairs.select("doc_id", F.xxhash64("node", F.least(here, there), F.greatest(here, there)).alias("node")))
+
+
+def _links(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Links between the documents of each node, confirmed on their full sets."""
+    wanted = stored(nodes.groupBy("doc_id").agg(F.collect_set("node").alias("nodes")), "wanted")
+    found = (
+        texts.join(broadcast_if_small(wanted), "doc_id")
+        .mapInArrow(_sets_by_node, "node long, doc_id long, shingles binary")
+        .repartition("node")
+        .sortWithinPartitions("node")
+        .mapInArrow(_compare_nodes, "a long, b long")
+    )
+    return stored(found, "node-links")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", recall: float = TARGET_RECALL) -> DataFrame:
@@ -259,7 +354,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     connect. Documents with the same set are first merged into one. Independent
     chosen-path trees (see ``_nodes``) then bring similar documents together,
     as many as a pair at exactly 0.75 needs to meet with probability
-    ``recall``. Every link is confirmed on the full sets.
+    ``recall``. Where a common passage brings too many together to compare them
+    all, an exact search by rare shingles finds every pair that is left (see
+    ``_crowd_nodes``). Every link is confirmed on the full sets.
 
     Sets are computed from whole texts where they are needed and never stored;
     only documents that share a node with others send theirs.
@@ -272,10 +369,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     and ``kept``, true for the row whose id that is.
     """
     trees = max(1, math.ceil(math.log(1 - recall) / math.log(1 - MIN_PERCENT / 100)))
-    functions = trees + MAX_DEPTH
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     rows = stored(
-        texts.mapInArrow(_sketches(functions), "doc_id long, n_shingles long, digest binary, tokens array<long>"), "sketches"
+        texts.mapInArrow(_sketches(trees), "doc_id long, n_shingles long, digest binary, tokens array<long>"), "sketches"
     )
     sets = stored(
         rows.where("digest is not null and doc_id is not null")
@@ -283,15 +379,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens"), F.count(F.lit(1)).alias("copies")),
         "sets",
     )
-    wanted = stored(_nodes(sets, trees, functions).groupBy("doc_id").agg(F.collect_set("node").alias("nodes")), "wanted")
-    links = (
-        texts.join(broadcast_if_small(wanted), "doc_id")
-        .mapInArrow(_sets_by_node, "node long, doc_id long, shingles binary")
-        .repartition("node")
-        .sortWithinPartitions("node")
-        .mapInArrow(_compare_nodes, "a long, b long")
-    )
+    nodes, crowd = _nodes(sets, trees)
+    links = _links(texts, nodes)
     groups = connected_components(links)
+    if not crowd.isEmpty():
+        groups = connected_components(links.union(_links(texts, _crowd_nodes(texts, crowd, groups))))
     merged = (
         sets.select("digest", "doc_id", "copies")
         .join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
