@@ -134,7 +134,11 @@ def _with_features(spans: DataFrame) -> DataFrame:
 
 
 def _thresholds(scored: DataFrame) -> dict[str, float]:
-    """Per kind, the lowest score from which on enough candidates are valid; no entry if there is none."""
+    """Per kind, the lowest score from which on enough candidates are valid; no entry if there is none.
+
+    It is 0 for a kind of which enough are valid at any score, and for one without candidates: nothing speaks
+    against its valid spans.
+    """
     bins = (
         scored.groupBy("kind", F.floor(F.col("score") * 100).alias("bin"))
         .agg(F.count(F.lit(1)).alias("all"), F.sum(F.col("valid").cast("long")).alias("good"))
@@ -147,6 +151,8 @@ def _thresholds(scored: DataFrame) -> dict[str, float]:
             rows, good = rows + r["all"], good + r["good"]
             if good >= MIN_PRECISION * rows:
                 out[kind] = r["bin"] / 100
+        if good >= MIN_PRECISION * rows:
+            out[kind] = 0.0
     return out
 
 
@@ -154,8 +160,9 @@ def _select_further(spans: DataFrame) -> DataFrame:
     """Valid spans of the unsure generators whose boosted-tree score reaches their kind's threshold.
 
     The trees learn from all generators' candidates which format and context
-    valid ones have; a fifth of the documents is left for the thresholds. When
-    every candidate is valid there is nothing to tell apart and all are taken.
+    valid ones have, on a bounded sample. A fifth of the documents is left for the
+    thresholds, which count all its candidates. When every candidate is valid
+    there is nothing to tell apart and all are taken.
     """
     featured = _with_features(spans)
     further = featured.where("not sure and valid")
@@ -176,7 +183,7 @@ def _select_further(spans: DataFrame) -> DataFrame:
     learn.unpersist()
     score = lambda df: model.transform(assembler.transform(df)).withColumn("score", vector_to_array("probability")[1])
     limit = F.lit(2.0)
-    for kind, value in _thresholds(score(sample.where(fold))).items():
+    for kind, value in _thresholds(score(featured.where(fold))).items():
         limit = F.when(F.col("kind") == kind, value).otherwise(limit)
     return score(further).where(F.col("score") >= limit).select("row", "span", "start", "end", "kind", "score")
 

@@ -2,6 +2,7 @@ import hashlib
 import random
 import re
 
+from crimelens.llm import personal_data
 from crimelens.llm.personal_data import find_personal_data, personal_data_digest
 
 SCHEMA = "doc_id long, text string"
@@ -62,6 +63,17 @@ def test_a_written_out_address_is_found_beside_the_base(spark):
     assert [s.span for s in row.further] == ["jane [at] example [dot] org"]
 
 
+def test_a_kind_that_is_rare_among_numbers_keeps_its_spans(spark, monkeypatch):
+    # Made-up texts: many plain numbers, most of them no card numbers, and a single written-out address.
+    monkeypatch.setattr(personal_data, "TRAINING_CANDIDATES", 100)
+    rng = random.Random(3)
+    rows = [(i, f"order {rng.randrange(10**12, 10**16)} sent") for i in range(1, 600)]
+    for doc in (0, 1000, 1001):
+        docs = spark.createDataFrame([*rows, (doc, "mail jane [at] example [dot] org")], SCHEMA)
+        found = find_personal_data(docs).where(f"doc_id = {doc}").first()
+        assert [s.span for s in found.further] == ["jane [at] example [dot] org"]
+
+
 def test_odd_rows(spark):
     long = "1" * 300_000 + " a@b.co"
     docs = spark.createDataFrame([(1, None, 0), (2, "", 0), (3, long, 0), (4, "a@b.co", 0), (4, "a@b.co", 0)], SCHEMA + ", row int")
