@@ -99,16 +99,15 @@ def train_languages(
     model answers ``und`` to everything; a single language is always predicted.
     """
     labelled = docs.select(F.col(lang_col).cast("string").alias("label"), F.col(text_col).cast("string").alias("text"))
-    labelled = labelled.where("label is not null")
-    # Twice the rows wanted pass a first cut by hash, so that no task ever sorts a language's whole share.
-    rows = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()} or {"": 1}
-    shares = F.create_map(*[F.lit(x) for label, n in rows.items() for x in (label, 2.0 * rows_per_language / n)])
+    labelled = labelled.where("label is not null and text is not null").withColumn("hash", F.xxhash64("text"))
+    # Twice the texts wanted pass a first cut by hash, so that no task ever sorts a language's whole share.
+    # Copies pass or fail together, so only different texts count.
+    texts = {r["label"]: r["count"] for r in labelled.select("label", "hash").distinct().groupBy("label").count().collect()} or {"": 1}
+    shares = F.create_map(*[F.lit(x) for label, n in texts.items() for x in (label, 2.0 * rows_per_language / n)])
     position = (F.shiftright("hash", 11) + (1 << 52)) / float(1 << 53)
     order = Window.partitionBy("label").orderBy("hash")
     chosen = (
-        labelled.where("text is not null")
-        .withColumn("hash", F.xxhash64("text"))
-        .where(position < F.element_at(shares, F.col("label")))
+        labelled.where(position < F.element_at(shares, F.col("label")))
         .dropDuplicates(["label", "hash"])
         .withColumn("n", F.row_number().over(order))
         .where(F.col("n") <= rows_per_language)

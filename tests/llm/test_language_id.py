@@ -25,6 +25,14 @@ def test_the_label_of_a_held_out_document_has_no_say(spark):
     assert found and all(r.lang_pred == ("en", "de")[r.doc_id % 2] and 0 <= r.score <= 1 for r in found)
 
 
+def test_a_language_of_few_texts_with_many_copies_is_learned(spark):
+    # Made-up sentences; the German ones are four texts, repeated.
+    german = ["das Haus des Königs steht auf dem Hügel", "der Hund schläft", "wir gehen heute nach Hause", "die Sonne scheint"]
+    rows = [("de", german[i % 4]) for i in range(4000)] + [("de", None)] * 4000 + [("en", f"the house of the king is on the hill {i}") for i in range(50)]
+    model = train_languages(spark.createDataFrame(rows, "lang string, text string"), rows_per_language=10)
+    assert [model.predict(t)[0] for t in german] == ["de"] * 4
+
+
 def test_texts_without_letters_and_tables_without_labels(spark):
     docs = spark.createDataFrame(
         [("en", "plain words"), ("en", "more words"), ("en", None), (None, "no label"), ("de", "12 34")], "lang string, text string"
