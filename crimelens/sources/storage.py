@@ -11,8 +11,9 @@ from __future__ import annotations
 import hashlib
 import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -49,3 +50,13 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     tag = re.sub(r"[^A-Za-z0-9_.-]+", "_", source.rstrip("/").rsplit("/", 1)[-1]) or "root"
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:10]
     return f"{shared_dir(spark)}/crimelens/{job}/{tag}-{digest}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written under the shared folder, where no other run writes, and read back.
+
+    Later steps then reread files instead of computing again what came before.
+    """
+    path = f"{shared_dir(df.sparkSession)}/crimelens/steps/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
