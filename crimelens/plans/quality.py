@@ -154,9 +154,9 @@ def version_path(table: str, version: int) -> str:
 def merge_reports(current: DataFrame | None, earlier: DataFrame, later: DataFrame) -> DataFrame:
     """One row per ``dr_no``: the later extract's row when it has one, else the earlier's.
 
-    ``current`` is an earlier merge result (or None); its rows compete with
-    the inputs under the same rule, so merging again changes nothing. Among
-    rows of equal priority the largest row value wins, which collapses exact
+    ``current`` is an earlier merge result (or None); it only counts for report
+    numbers that neither input has any more, so a corrected extract replaces what
+    it said before and merging again changes nothing. Among rows of equal priority the largest row value wins, which collapses exact
     repeats and makes the choice deterministic.
 
     Columns that only one of the inputs has are kept, NULL for the others' rows.
@@ -170,9 +170,10 @@ def merge_reports(current: DataFrame | None, earlier: DataFrame, later: DataFram
         earlier.select(F.lit(False).alias("from_later_extract"), "*"),
         later.select(F.lit(True).alias("from_later_extract"), "*"),
     ]
-    rows = union_by_name(parts if current is None else [*parts, current])
-    others = [c for c in rows.columns if c not in ("dr_no", "from_later_extract")]
-    best = F.max(F.struct("from_later_extract", *others)).alias("__best")
+    parts = [p.withColumn("__given", F.lit(True)) for p in parts]
+    rows = union_by_name(parts if current is None else [*parts, current.withColumn("__given", F.lit(False))])
+    others = [c for c in rows.columns if c not in ("dr_no", "from_later_extract", "__given")]
+    best = F.max(F.struct("__given", "from_later_extract", *others)).alias("__best")
     merged = rows.groupBy("dr_no").agg(best)
     return merged.select("dr_no", "__best.from_later_extract", *[F.col(f"__best.{c}").alias(c) for c in others])
 

@@ -35,6 +35,8 @@ from crimelens.sources.tables import crime_reports, mo_code_lines, stations
 
 # Description fragments that make a modus-operandi code a weapon code.
 WEAPON_WORDS: tuple[str, ...] = ("gun", "weapon")
+# Stations whose distances are held for one incident at a time.
+STATIONS_PER_BLOCK = 10_000
 
 _ALL = "(SELECT * FROM crime_reports_2010_2019 UNION ALL SELECT * FROM crime_reports_2020_2025)"
 _PARSED = unicode_space_sql("""(SELECT regexp_extract(line, '^\\s*(\\S+)\\s+(\\S.*)$', 1) AS code,
@@ -229,16 +231,16 @@ def weapon_incident_distance_udf(
 ) -> DataFrame:
     """``weapon_incident_distance`` with code test and distance as pandas UDFs.
 
-    The weapon codes are shared with every worker as a broadcast variable. More
-    than ``max_shared_codes`` of them raise an error; ``weapon_incident_distance``
-    takes any number. The native location filter runs first, so the UDFs see
+    The weapon codes are shared with every worker as a broadcast variable; more
+    than ``max_shared_codes`` of them are matched by a join instead. The native location filter runs first, so the UDFs see
     located rows only.
     """
     wanted = small_code_list(weapon_codes(codes), "code", max_shared_codes)
     if wanted is None:
-        raise ValueError(f"more than {max_shared_codes} weapon codes; use weapon_incident_distance")
-    shared = incidents.sparkSession.sparkContext.broadcast(frozenset(wanted))
-    rows = located(incidents).where(has_code_udf(shared)("mocodes"))
+        rows = semi_join_codes(located(incidents), "mocodes", weapon_codes(codes))
+    else:
+        shared = incidents.sparkSession.sparkContext.broadcast(frozenset(wanted))
+        rows = located(incidents).where(has_code_udf(shared)("mocodes"))
     station_cols = broadcast_if_small(
         station_rows.select("division", F.col("x").alias("__sx"), F.col("y").alias("__sy"))
     )
@@ -340,29 +342,35 @@ def station_key_collisions(station_rows: DataFrame) -> DataFrame:
     return agg.where(F.col("station_rows") > 1)
 
 
-def nearest_station_distance(incidents: DataFrame, station_rows: DataFrame, max_stations: int = 1_000) -> DataFrame:
+def nearest_station_distance(incidents: DataFrame, station_rows: DataFrame, block: int = STATIONS_PER_BLOCK) -> DataFrame:
     """Each located incident's nearest station of any division, and the distance to its own division's.
 
-    The station list is fetched once, checked against ``max_stations``, and
-    measured inside the scan's stage: incidents are neither shuffled nor
-    multiplied. Ties go to the lowest ``fid``; without a station of its own
-    division an incident has a NULL ``own_distance_km``.
+    Stations travel to the incidents, which are neither shuffled nor multiplied:
+    in one list per ``block`` stations, each measured where the incidents are
+    read. Ties go to the lowest ``fid``; without a station of its own division an
+    incident has a NULL ``own_distance_km``.
     """
-    found = station_rows.select("fid", "division", normalize_key("division"), "x", "y").limit(max_stations + 1).collect()
-    if len(found) > max_stations:
-        raise ValueError(f"more than {max_stations} stations")
-    posts = F.array(*[F.struct(*map(F.lit, r)) for r in found]).cast(
-        "array<struct<fid: bigint, division: string, key: string, x: double, y: double>>"
-    )
-    measured = F.transform(
-        posts,
-        lambda s: F.struct(haversine_km("lat", "lon", s["y"], s["x"]).alias("km"), *[s[c].alias(c) for c in ("fid", "division", "key")]),
-    )
-    rows = located(incidents).select(
-        "dr_no", "area_name", F.filter(measured, lambda s: s["km"].isNotNull()).alias("near")
-    )
-    own = F.filter("near", lambda s: s["key"] == normalize_key("area_name"))
-    return rows.select("dr_no", "area_name", F.array_min("near").alias("nearest"), F.array_min(own)["km"].alias("own_distance_km")).select(
+    posts = station_rows.select("fid", "division", normalize_key("division").alias("key"), "x", "y")
+    blocks = max(1, -(-posts.count() // block))
+    rows = located(incidents).select("dr_no", "area_name", "lat", "lon", normalize_key("area_name").alias("area_key"))
+    for number in range(blocks):
+        part = posts.where(F.pmod(F.xxhash64("fid", "x", "y"), F.lit(blocks)) == number)
+        listed = part.agg(F.collect_list(F.struct("fid", "division", "key", "x", "y")).alias("posts"))
+        measured = F.transform(
+            "posts",
+            lambda s: F.struct(haversine_km("lat", "lon", s["y"], s["x"]).alias("km"), *[s[c].alias(c) for c in ("fid", "division", "key")]),
+        )
+        near = F.filter("near", lambda s: s["km"].isNotNull())
+        rows = rows.join(F.broadcast(listed)).withColumn("near", measured).withColumn("near", near).drop("posts")
+        here = F.array_min("near")
+        here_own = F.array_min(F.filter("near", lambda s: s["key"] == F.col("area_key")))["km"]
+        rows = rows.withColumns(
+            {
+                "nearest": F.least("nearest", here) if number else here,
+                "own_distance_km": F.least("own_distance_km", here_own) if number else here_own,
+            }
+        ).drop("near")
+    return rows.select(
         "dr_no",
         "area_name",
         F.col("nearest.fid").alias("nearest_fid"),

@@ -108,6 +108,16 @@ def test_defect_counts(spark, scratch):
     assert quality.validate_crime_reports(many, f"{scratch}/many").first()["rows"] == 9_999
 
 
+def test_merge_follows_a_corrected_extract(spark, scratch):
+    earlier = spark.createDataFrame([(1, "IC"), (2, "IC"), (3, "AA")], "dr_no long, status string")
+    merged = lambda earlier, later: {
+        r.dr_no: r.status for r in quality.upsert_reports(spark, f"{scratch}/corrected", earlier, spark.createDataFrame(later, earlier.schema)).collect()
+    }
+    assert merged(earlier, [(1, "IC")]) == {1: "IC", 2: "IC", 3: "AA"}
+    assert merged(earlier, [(1, "AO")]) == {1: "AO", 2: "IC", 3: "AA"}
+    assert merged(earlier.where("dr_no < 3"), [(2, "AA")]) == {1: "IC", 2: "AA", 3: "AA"}
+
+
 def test_merge_keeps_columns_of_either_extract(spark, scratch):
     earlier = crimes(spark, {"dr_no": 1, "status": "IC"}, {"dr_no": 2, "status": "IC"}, beat="b")
     later = crimes(spark, {"dr_no": 1, "status": "AA"}, {"dr_no": 3, "status": "AA"}, unit="u")
@@ -167,8 +177,8 @@ def test_nearest_station_of_any_division(spark):
         2: (1, "A", pytest.approx(11.119, abs=0.001), None),
         4: (2, "b ", 0.0, 0.0),
     }
-    with pytest.raises(ValueError):
-        weapons.nearest_station_distance(df, stations, max_stations=3)
+    in_blocks = {r.dr_no: tuple(r)[2:] for r in weapons.nearest_station_distance(df, stations, block=1).collect()}
+    assert in_blocks == found
 
 
 def test_status_pairs_count_reports_once(spark):
