@@ -54,11 +54,11 @@ def adjusted_closed_rates(reports: DataFrame) -> DataFrame:
     )
     counts = kept.groupBy("year", "precinct", "crm_cd").agg(F.count(F.lit(1)).alias("n"), F.sum("closed").alias("closed"))
     counts = counts.where("year is not null and precinct <> ''")
-    offense = counts.groupBy("year", "crm_cd").agg((F.sum("closed") / F.sum("n")).alias("share"))
+    offense = counts.groupBy(F.col("year").alias("same_year"), F.col("crm_cd").alias("same_offense")).agg((F.sum("closed") / F.sum("n")).alias("share"))
     overall = counts.groupBy("year").agg((F.sum("closed") / F.sum("n") * 100).alias("year_rate"))
-    same_offense = counts["year"].eqNullSafe(offense["year"]) & counts["crm_cd"].eqNullSafe(offense["crm_cd"])
+    alike = (F.col("year") == F.col("same_year")) & F.col("crm_cd").eqNullSafe(F.col("same_offense"))
     expected = (
-        counts.join(offense, same_offense).select(counts["year"], "precinct", "n", "closed", "share")
+        counts.join(offense, alike)
         .groupBy("year", "precinct")
         .agg(F.sum("n").alias("total_cases"), F.sum("closed").alias("closed_cases"), F.sum(F.col("n") * F.col("share")).alias("expected_closed"))
     )
