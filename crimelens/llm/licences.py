@@ -115,9 +115,9 @@ def _passages(path, text):
 
 
 def _terms(passages: DataFrame) -> DataFrame:
-    """``passage, term, tf`` of each passage."""
+    """``key, term, tf`` of each passage; its key stands for it, so that no word carries a long text along."""
     words = F.regexp_extract_all(F.lower("passage"), F.lit(WORD), F.lit(0))
-    return passages.select("passage", F.explode(words).alias("term")).groupBy("passage", "term").agg(F.count(F.lit(1)).alias("tf"))
+    return passages.select("key", F.explode(words).alias("term")).groupBy("key", "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
 def licence_notices(files: DataFrame, id_col: str = "path", text_col: str = "text") -> DataFrame:
@@ -133,11 +133,13 @@ def licence_notices(files: DataFrame, id_col: str = "path", text_col: str = "tex
     spark = files.sparkSession
     texts = files.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     cues = F.array_distinct(F.filter(_passages(F.coalesce("id", F.lit("")), F.col("text")), lambda p: p.rlike(CUE)))
-    passages = stored(texts.where(F.col("text").rlike(CUE)).select("id", F.explode(cues).alias("passage")), "licence-passages")
+    passages = texts.where(F.col("text").rlike(CUE)).select("id", F.explode(cues).alias("passage"))
+    passages = stored(passages.withColumn("key", F.md5("passage")), "licence-passages")
     # A notice is scored once, however many files have it.
-    counted = stored(_terms(passages.select("passage").distinct()), "licence-terms")
+    counted = stored(_terms(passages.dropDuplicates(["key"])), "licence-terms")
     template = spark.createDataFrame([(number, *t) for number, t in enumerate(_templates())], "notice int, licence string, passage string")
-    known = template.join(_terms(template), "passage").select("notice", "licence", "term", "tf")
+    template = template.withColumn("key", F.md5("passage"))
+    known = template.join(_terms(template), "key").select("notice", "licence", "term", "tf")
 
     vocabulary = stored(counted.select("term").union(known.select("term")).distinct(), "licence-vocabulary")
     words = F.array_distinct(F.split(F.lower("text"), r"[^a-z0-9.-]+|[.-]+(?![a-z0-9])"))
@@ -152,20 +154,20 @@ def licence_notices(files: DataFrame, id_col: str = "path", text_col: str = "tex
     vectors = known.join(broadcast_if_small(weights), "term").select("notice", "licence", "term", weight)
     lengths = vectors.groupBy("notice").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("norm"))
     vectors = stored(vectors.join(lengths, "notice").select("notice", "licence", "term", (F.col("w") / F.col("norm")).alias("unit")), "licence-vectors")
-    counted = counted.join(broadcast_if_small(weights), "term").select("passage", "term", weight)
-    norms = counted.groupBy("passage").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("norm"))
+    counted = counted.join(broadcast_if_small(weights), "term").select("key", "term", weight)
+    norms = counted.groupBy("key").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("norm"))
     scores = (
         counted.join(F.broadcast(vectors), "term")
-        .groupBy("passage", "licence", "notice")
+        .groupBy("key", "licence", "notice")
         .agg(F.sum(F.col("w") * F.col("unit")).alias("dot"))
-        .join(norms, "passage")
+        .join(norms, "key")
         .withColumn("score", F.round(F.col("dot") / F.col("norm"), 6))
         .where(F.col("score") >= MIN_COSINE)
-        .groupBy("passage")
+        .groupBy("key")
         .agg(F.min(F.struct((F.col("licence") == LAST_RESORT).alias("last"), (-F.col("score")).alias("worse"), "licence")).alias("best"))
     )
     return (
-        passages.join(broadcast_if_small(stored(scores, "licence-scores")), "passage")
+        passages.select("id", "key").join(broadcast_if_small(stored(scores, "licence-scores")), "key")
         .groupBy("id")
         .agg(F.min("best").alias("best"))
         .select("id", F.col("best.licence").alias("licence"), (-F.col("best.worse")).alias("score"))
