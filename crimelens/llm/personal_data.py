@@ -46,11 +46,11 @@ GENERATORS = (
     Generator("phone", False, r"(?<![A-Za-z0-9.+-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![A-Za-z0-9.-])", ""),
 )
 
-# Candidates that the trees learn from at most, and the share of valid ones that a threshold must keep above it.
+# Candidates that the trees learn from at most, and the share of valid ones among all that score above a threshold.
 TRAINING_CANDIDATES = 20_000
 MIN_PRECISION = 0.95
 FEATURES = (
-    "kind_number", "sure_number", "length", "digits", "letters", "groups", "first_digit",
+    "kind_number", "length", "digits", "letters", "groups", "first_digit",
     "space_before", "space_after", "letter_before", "digit_near", "cue_word",
 )
 
@@ -86,7 +86,7 @@ def _candidates(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")
-    )
+    ).withColumn("content", F.xxhash64("doc_id", "text"))
     none = F.array().cast("array<string>")
     has_digit = F.col("text").rlike("[0-9][^a-zA-Z]*[0-9]")
     matches = {}
@@ -99,7 +99,7 @@ def _candidates(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         matches[f"m{n}"] = F.when(worth, F.regexp_extract_all("text", F.lit(g.pattern), F.lit(0))).otherwise(none)
     rows = rows.withColumns(matches)
     spans = [_places(n, f"m{n}", g.pattern) for n, g in enumerate(GENERATORS)]
-    found = rows.select("row", "doc_id", F.explode_outer(F.concat(*spans)).alias("s")).select("row", "doc_id", "s.*", "s.piece.*")
+    found = rows.select("row", "doc_id", "content", F.explode_outer(F.concat(*spans)).alias("s")).select("row", "doc_id", "content", "s.*", "s.piece.*")
     by_place = Window.partitionBy("row", "generator").orderBy("at")
     length = F.coalesce(F.length("span"), F.lit(0))
     return (
@@ -107,7 +107,7 @@ def _candidates(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         .withColumn("after", F.lead("head").over(by_place))
         .withColumn("start", F.col("end") - length)
         .where("span is not null or at is null or at = 0")
-        .select("row", "doc_id", "generator", "span", "start", "end", F.col("tail").alias("before"), "after")
+        .select("row", "doc_id", "content", "generator", "span", "start", "end", F.col("tail").alias("before"), "after")
     )
 
 
@@ -118,7 +118,6 @@ def _with_features(spans: DataFrame) -> DataFrame:
     return spans.withColumns(
         {
             "kind_number": number(F.array_position(F.lit(list(KINDS)), F.col("kind"))),
-            "sure_number": number(F.col("sure")),
             "length": number(F.length("span")),
             "digits": number(F.length(F.regexp_replace("span", "[^0-9]", ""))),
             "letters": number(F.length(F.regexp_replace("span", "[^A-Za-z]", ""))),
@@ -134,10 +133,9 @@ def _with_features(spans: DataFrame) -> DataFrame:
 
 
 def _thresholds(scored: DataFrame) -> dict[str, float]:
-    """Per kind, the lowest score from which on enough candidates are valid; no entry if there is none.
+    """Per kind, the lowest score from which on nearly all candidates are valid; no entry if there is none.
 
-    It is 0 for a kind of which enough are valid at any score, and for one without candidates: nothing speaks
-    against its valid spans.
+    One more invalid candidate is assumed than was seen, so a few lucky ones don't set a threshold.
     """
     bins = (
         scored.groupBy("kind", F.floor(F.col("score") * 100).alias("bin"))
@@ -146,46 +144,47 @@ def _thresholds(scored: DataFrame) -> dict[str, float]:
     )
     out = {}
     for kind in KINDS:
-        rows, good = 0, 0
+        rows, good = 1, 0
         for r in sorted((r for r in bins if r["kind"] == kind), key=lambda r: -r["bin"]):
             rows, good = rows + r["all"], good + r["good"]
             if good >= MIN_PRECISION * rows:
                 out[kind] = r["bin"] / 100
-        if good >= MIN_PRECISION * rows:
-            out[kind] = 0.0
     return out
 
 
 def _select_further(spans: DataFrame) -> DataFrame:
-    """Valid spans of the unsure generators whose boosted-tree score reaches their kind's threshold.
-
-    The trees learn from all generators' candidates which format and context
-    valid ones have, on a bounded sample. A fifth of the documents is left for the
-    thresholds, which count all its candidates. When every candidate is valid
-    there is nothing to tell apart and all are taken.
+    """Spans of the unsure generators: all valid ones, and invalid ones that stand where valid ones do.
+
+    A number that fails its check may be a mistyped one. Boosted trees learn on a
+    bounded sample how likely a candidate of a given format and context is to be
+    valid: about one in ten for order numbers, nearly always for card numbers. An
+    invalid candidate is taken if its score reaches its kind's threshold. A
+    fifth of the documents is left for the thresholds, which count all its
+    candidates of the same generators. Other rows can't cost a valid span its
+    place, since valid ones need no score.
     """
-    featured = _with_features(spans)
-    further = featured.where("not sure and valid")
-    if further.isEmpty():
-        return further.select("row", "span", "start", "end", "kind", F.lit(1.0).alias("score"))
+    unsure = spans.where("not sure")
+    columns = ("row", "span", "start", "end", "kind")
+    valid = unsure.where("valid").select(*columns, F.lit(1.0).alias("score"))
+    if unsure.where("not valid").isEmpty():
+        return valid
+    featured = _with_features(unsure)
+    fold = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    place = ("content", "generator", "start")
     sample = stored(
-        featured.withColumn("order", F.xxhash64("row", "generator", "start")).orderBy("order", "row", "start").limit(TRAINING_CANDIDATES),
-        "pii-sample",
-    ).coalesce(2)
+        featured.where(~fold).withColumn("order", F.xxhash64(*place)).orderBy("order", *place).limit(TRAINING_CANDIDATES), "pii-sample"
+    ).coalesce(1)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    fold = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
-    learn = assembler.transform(sample.where(~fold).withColumn("label", F.col("valid").cast("double"))).select("features", "label").cache()
-    classes = learn.select("label").distinct().count()
-    if classes < 2:
-        learn.unpersist()
-        return further.select("row", "span", "start", "end", "kind", F.lit(1.0).alias("score"))
+    learn = assembler.transform(sample.withColumn("label", F.col("valid").cast("double"))).select("features", "label")
+    if learn.select("label").distinct().count() < 2:
+        return valid
     model = GBTClassifier(maxIter=10, maxDepth=3, seed=7).fit(learn)
-    learn.unpersist()
     score = lambda df: model.transform(assembler.transform(df)).withColumn("score", vector_to_array("probability")[1])
-    limit = F.lit(2.0)
-    for kind, value in _thresholds(score(featured.where(fold))).items():
-        limit = F.when(F.col("kind") == kind, value).otherwise(limit)
-    return score(further).where(F.col("score") >= limit).select("row", "span", "start", "end", "kind", "score")
+    limits = _thresholds(score(featured.where(fold)))
+    reached = F.lit(False)
+    for kind, value in limits.items():
+        reached = reached | ((F.col("kind") == kind) & (F.col("score") >= value))
+    return valid.union(score(featured.where("not valid")).where(reached).select(*columns, "score")) if limits else valid
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -193,16 +192,18 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     ``base`` holds the spans of the exact patterns for e-mail addresses, IP
     addresses, card numbers and phone numbers: leftmost matches per kind that
-    pass the kind's check. ``further`` holds valid spans that those miss, such
-    as a card number beside other digits or ``name [at] host [dot] org``: looser
-    generators propose overlapping spans, boosted trees score them by format and
-    context, and a threshold per kind, calibrated on held-out documents, selects
-    them. They never overlap a base span or each other. Both are arrays of
+    pass the kind's check. ``further`` holds spans that those miss. Looser
+    generators propose overlapping ones, such as a card number beside other
+    digits or ``name [at] host [dot] org``. Those that pass the check are taken.
+    The others, such as a card number with a wrong digit, are scored by boosted
+    trees from format and context, and a threshold per kind, calibrated on
+    held-out documents, selects them. They never overlap a base span or each
+    other, and valid ones go first. Both are arrays of
     ``start, kind_at, end, kind, span`` in order; places count code points from
     0 and ``end`` is exclusive.
 
     A NULL text is empty. Repeated rows each get a row. An empty table gives an
-    empty result. Only built-in expressions run on the data.
+    empty result. How the rows are partitioned changes nothing. Only built-in expressions run on the data.
     """
     found = stored(_candidates(docs, id_col, text_col), "pii")
     kinds, sure = F.lit([g.kind for g in GENERATORS]), F.lit([g.sure for g in GENERATORS])

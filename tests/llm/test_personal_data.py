@@ -74,6 +74,39 @@ def test_a_kind_that_is_rare_among_numbers_keeps_its_spans(spark, monkeypatch):
         assert [s.span for s in found.further] == ["jane [at] example [dot] org"]
 
 
+def test_a_valid_card_number_stays_beside_plain_numbers(spark):
+    # Made-up texts around the public test number of a payment system.
+    rng = random.Random(5)
+    card = (0, "4111 1111 1111 1111 22")
+    orders = [(i, f"order {rng.randrange(10**15, 10**16)} sent") for i in range(1, 600)]
+    for rows in ([card], [card, *orders]):
+        found = find_personal_data(spark.createDataFrame(rows, SCHEMA)).where("doc_id = 0").first()
+        assert [s.span for s in found.further] == ["4111 1111 1111 1111"]
+
+
+def with_check_digit(digits):
+    return next(digits + d for d in "0123456789" if luhn(digits + d))
+
+
+def test_a_mistyped_card_number_is_found_by_its_context_in_any_partitioning(spark):
+    # Made-up numbers: valid ones after "card", where one in fifty has a wrong digit, and plain order numbers.
+    rng = random.Random(9)
+    rows, wrong = [], set()
+    for i in range(1500):
+        number = with_check_digit(f"4{rng.randrange(10**14):014}")
+        if i % 50 == 7:
+            wrong.add(i)
+            number = number[:-1] + str((int(number[-1]) + 1) % 10)
+        rows.append((i, f"paid by card {number[:4]} {number[4:8]} {number[8:12]} {number[12:]}"))
+    rows += [(i, f"order {rng.randrange(10**15, 10**16)} sent") for i in range(1500, 3000)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    results = []
+    for parts in (1, 7):
+        found = find_personal_data(docs.repartition(parts)).where("size(further) > 0").collect()
+        results.append({r.doc_id: [s.span for s in r.further] for r in found})
+    assert results[0] == results[1] and set(results[0]) == wrong
+
+
 def test_odd_rows(spark):
     long = "1" * 300_000 + " a@b.co"
     docs = spark.createDataFrame([(1, None, 0), (2, "", 0), (3, long, 0), (4, "a@b.co", 0), (4, "a@b.co", 0)], SCHEMA + ", row int")
