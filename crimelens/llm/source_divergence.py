@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from array import array
-from bisect import bisect_left, bisect_right
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -47,8 +46,7 @@ class Transducer:
     """
 
     def __init__(self, data: bytes):
-        keys, targets, before = np.frombuffer(data, np.int64).reshape(3, -1)
-        self.keys, self.targets, self.before = (array("q", x.tobytes()) for x in (keys, targets, before))
+        self.keys, self.targets, self.before = np.frombuffer(data, np.int64).reshape(3, -1)
 
     @staticmethod
     def build(terms: list[bytes]) -> bytes:
@@ -87,30 +85,40 @@ class Transducer:
                 before += sizes[target]
         return np.array(sorted(rows), np.int64).reshape(-1, 3).T.tobytes()
 
-    def place(self, term: bytes) -> int:
-        """How many terms sort before ``term``, or -1 if it isn't among them."""
-        arc, place = 0, 0
-        for byte in term:
-            key = arc >> 1 << 8 | byte
-            at = bisect_left(self.keys, key)
-            if at == len(self.keys) or self.keys[at] != key:
-                return -1
-            arc, place = self.targets[at], place + self.before[at]
-        return place if arc & 1 else -1
-
-
-class _Ordinals(dict):
-    """Terms of one language to their ordinals; each term runs through its transducer when it is first seen."""
-
-    def __init__(self, blocks: list[tuple[bytes, int, Transducer]]):
-        self.blocks = blocks
-        self.firsts = [first for first, _, _ in blocks]
-
-    def __missing__(self, term: bytes) -> int:
-        at = bisect_right(self.firsts, term) - 1
-        place = self.blocks[at][2].place(term) if at >= 0 else -1
-        self[term] = out = place + self.blocks[at][1] if place >= 0 else -1
-        return out
+    def places(self, terms: list[bytes]) -> np.ndarray:
+        """For each of ``terms``, how many sort before it, or -1 if it isn't in the automaton.
+
+        All terms take their next arc at once; a term drops out where it has none.
+        """
+        letters = np.frombuffer(b"".join(terms), np.uint8)
+        ends = np.cumsum(np.fromiter(map(len, terms), np.int64, len(terms)))
+        at = np.concatenate([[0], ends[:-1]])
+        state, place = np.zeros(len(terms), np.int64), np.zeros(len(terms), np.int64)
+        going = np.flatnonzero(at < ends)
+        while len(going):
+            keys = state[going] >> 1 << 8 | letters[at[going]]
+            arc = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            known = self.keys[arc] == keys
+            state[going[~known]] = 0
+            going, arc = going[known], arc[known]
+            state[going] = self.targets[arc]
+            place[going] += self.before[arc]
+            at[going] += 1
+            going = going[at[going] < ends[going]]
+        return np.where(state & 1, place, -1)
+
+
+def _ordinals(blocks: list[tuple[bytes, int, Transducer]], terms: list[bytes]) -> np.ndarray:
+    """The ordinals of ``terms`` in their language, whose ``blocks`` are in order; -1 for terms that aren't kept."""
+    firsts = [first for first, _, _ in blocks]
+    block = np.fromiter((bisect_right(firsts, t) - 1 for t in terms), np.int64, len(terms))
+    out = np.full(len(terms), -1)
+    for number, (_, start, transducer) in enumerate(blocks):
+        own = np.flatnonzero(block == number)
+        if len(own):
+            places = transducer.places([terms[i] for i in own])
+            out[own] = np.where(places >= 0, places + start, -1)
+    return out
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,24 +165,23 @@ def _recounted(blocks: list):
         found = defaultdict(list)
         for b in blocks:
             found[b["lang"]].append((bytes(b["term"]), b["start"], Transducer(bytes(b["arcs"]))))
-        ordinals = {lang: _Ordinals(sorted(own, key=lambda b: b[0])) for lang, own in found.items()}
+        for own in found.values():
+            own.sort(key=lambda b: b[0])
         counts: dict[tuple[str, str], Counter] = defaultdict(Counter)
 
         def rows() -> Iterator[pa.RecordBatch]:
             for (lang, source), n in counts.items():
-                n.pop(-1, None)
-                columns = [pa.array([lang] * len(n), pa.string()), pa.array([source] * len(n), pa.string())]
-                columns += [pa.array(list(n), pa.int64()), pa.array(list(n.values()), pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "ordinal", "n"])
+                ordinals = _ordinals(found[lang], list(n))
+                kept = ordinals >= 0
+                times = np.fromiter(n.values(), np.int64, len(n))[kept]
+                columns = [pa.array([lang] * len(times), pa.string()), pa.array([source] * len(times), pa.string())]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(ordinals[kept]), pa.array(times)], ["lang", "source", "ordinal", "n"])
             counts.clear()
 
         for batch in batches:
             for lang, source, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                if lang in ordinals:
-                    counts[lang, source].update(map(ordinals[lang].__getitem__, terms_of(text.as_py())))
-            for own in ordinals.values():
-                if len(own) > MOST_TERMS:
-                    own.clear()
+                if lang in found:
+                    counts[lang, source].update(terms_of(text.as_py()))
             if sum(map(len, counts.values())) > MOST_TERMS:
                 yield from rows()
         yield from rows()

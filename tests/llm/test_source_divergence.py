@@ -72,8 +72,8 @@ def test_transducer_gives_places_and_shares_endings():
     rng = random.Random(7)
     terms = sorted({bytes(rng.choices(b"abc\xc3\xa9", k=rng.randrange(1, 7))) for _ in range(400)})
     built = Transducer(Transducer.build(terms))
-    assert [built.place(t) for t in terms] == list(range(len(terms)))
-    assert {built.place(t + b"z") for t in terms} == {-1} and built.place(b"") == -1
+    assert built.places(terms).tolist() == list(range(len(terms)))
+    assert set(built.places([*(t + b"z" for t in terms), b""]).tolist()) == {-1}
     endings = [a + b"ation" for a in (b"cre", b"n", b"rot")]
     assert len(Transducer(Transducer.build(endings)).keys) == 3 + 1 + 3 + 5  # "ation" once
 
