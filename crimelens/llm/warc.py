@@ -38,6 +38,13 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path.replace("s3a://", "s3://") if ":" in path else f"file://{path}")
 
 
+def _resolved(spark: SparkSession, folder: str) -> str:
+    """``folder`` where Spark itself would write it: without a scheme, on the session's default file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    full = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri()
+    return full.getPath() if full.getScheme() == "file" else full.toString()
+
+
 def seek_table(frames: list[tuple[int, int]]) -> bytes:
     """The closing frame of a bundle: compressed and uncompressed size of every frame before it."""
     entries = b"".join(struct.pack("<II", *f) for f in frames)
@@ -185,6 +192,7 @@ def write_bundles(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     Returns ``page_id, bundle, frame, record_offset, record_length``; offsets
     count within the uncompressed frame.
     """
+    folder = _resolved(pages.sparkSession, folder)
     system, inner = _open(folder)
     system.create_dir(inner, recursive=True)
     rows = pages.select(

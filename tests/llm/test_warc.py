@@ -39,6 +39,18 @@ def test_a_bundle_is_an_ordinary_zstandard_file(spark, scratch):
     assert first["id"] in {str(p[0]) for p in PAGES}
 
 
+def test_a_path_without_a_scheme_lies_on_the_default_file_system(spark):
+    conf = spark._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    assert warc._resolved(spark, "/pages") == warc._resolved(spark, "file:/pages") == "/pages"
+    conf.set("fs.defaultFS", "viewfs://cluster/")
+    conf.set("fs.viewfs.mounttable.cluster.link./pages", "file:///tmp")
+    try:
+        assert warc._resolved(spark, "/pages") == "viewfs://cluster/pages"
+    finally:
+        conf.set("fs.defaultFS", before)
+
+
 def test_small_payloads_are_written_in_full(spark, scratch):
     pages = spark.createDataFrame([(1, "u", "abc"), (2, "u", "abc"), (3, "u", "abcd"), (4, "u", "abcd")], SCHEMA)
     found = read_bundles(write_bundles(pages, scratch, min_revisit_bytes=4)).collect()
