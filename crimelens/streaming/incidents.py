@@ -151,11 +151,12 @@ def run_weapon_distance(
     """Weapon-incident count and mean station distance per division, over all files so far.
 
     Every micro-batch runs the same operators as the batch job, so any number of
-    weapon codes will do, and stores its sums per division under its batch id. A
-    batch that is run again replaces its own sums. The result adds up the stored
-    sums; with ``once`` false the running query is returned instead.
+    weapon codes will do, adds its sums per division to those of the batch before
+    it, and stores the totals under its batch id. A batch that is run again
+    replaces its own totals. With ``once`` false the running query is returned;
+    ``weapon_distance_so_far`` reads its result at any time.
     """
-    sums = f"{out_dir}/sums"
+    spark, totals = stream.sparkSession, f"{out_dir}/totals"
 
     def add(batch: DataFrame, batch_id: int) -> None:
         rows = weapon_distance_rows(batch, station_rows, codes).groupBy("division").agg(
@@ -163,14 +164,25 @@ def run_weapon_distance(
             F.count("distance_km").alias("measured"),
             F.count(F.lit(1)).alias("incidents"),
         )
-        rows.write.mode("overwrite").parquet(f"{sums}/batch={batch_id}")
+        if batch_id > 0:
+            before = spark.read.schema(rows.schema).parquet(f"{totals}/batch={batch_id - 1}")
+            rows = before.union(rows).groupBy("division").agg(*(F.sum(c).alias(c) for c in rows.columns[1:]))
+        # One file, so that readers see all divisions of a batch or none.
+        rows.repartition(1).write.mode("overwrite").parquet(f"{totals}/batch={batch_id}")
 
-    writer = stream.writeStream.queryName("weapon_distance").option("checkpointLocation", f"{out_dir}/progress").foreachBatch(add)
+    writer = stream.writeStream.queryName("weapon_distance").option("checkpointLocation", f"{out_dir}/totals-progress").foreachBatch(add)
     if not once:
         return writer.start()
     writer.trigger(availableNow=True).start().awaitTermination()
-    return stream.sparkSession.read.parquet(sums).groupBy("division").agg(
-        F.try_divide(F.sum("distance"), F.sum("measured")).alias("average_distance"), F.sum("incidents").alias("incident_count")
+    return weapon_distance_so_far(spark, out_dir)
+
+
+def weapon_distance_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The result of ``run_weapon_distance`` after the last finished micro-batch."""
+    totals = spark.read.parquet(f"{out_dir}/totals")
+    last = totals.agg(F.max("batch")).first()[0]
+    return totals.where(F.col("batch") == last).select(
+        "division", F.try_divide("distance", "measured").alias("average_distance"), F.col("incidents").alias("incident_count")
     )
 
 

@@ -5,13 +5,17 @@ from pyspark.sql import functions as F
 
 from crimelens.plans.precincts import closed_rates
 from crimelens.plans.victims import victim_age_group_counts
-from crimelens.sources.tables import CRIME_EXTRACTS, crime_reports, table_path
+from crimelens.plans.weapons import distance_by_group, weapon_distance_rows
+from crimelens.sources.mo_codes import mo_codes
+from crimelens.sources.tables import CRIME_EXTRACTS, crime_reports, stations, table_path
 from crimelens.streaming.incidents import (
     append_incidents,
     closed_rates_stream,
     crime_stream,
     run_aggregate,
+    run_weapon_distance,
     victim_age_groups_stream,
+    weapon_distance_so_far,
 )
 
 
@@ -57,3 +61,21 @@ def test_streaming_aggregates_equal_batch(spark, small_dir, scratch):
     got = {(r.year, r.precinct): (r.total_cases, r.closed_cases) for r in rates.collect()}
     assert got == want
     assert sorted(ages.collect()) == sorted(victim_age_group_counts(batch).collect())
+
+
+def test_a_running_stream_keeps_a_readable_weapon_distance(spark, small_dir, scratch):
+    codes, posts = mo_codes(spark, small_dir), stations(spark, small_dir)
+    rows = spark.read.parquet(f"{small_dir}/crime_reports_2020_2025.parquet").select("dr_no", "area_name", "mocodes", "lat", "lon")
+    source = f"{scratch}/arriving"
+    rows.limit(0).write.parquet(source)
+    query = run_weapon_distance(spark.readStream.schema(rows.schema).parquet(source), posts, codes, f"{scratch}/out", once=False)
+    try:
+        for part in (0, 1):
+            rows.where(F.col("dr_no") % 2 == part).write.mode("append").parquet(source)
+            query.processAllAvailable()
+            found = {r.division: r[1:] for r in weapon_distance_so_far(spark, f"{scratch}/out").collect()}
+            arrived = spark.read.parquet(source)
+            want = distance_by_group(weapon_distance_rows(arrived, posts, codes), ["division"]).collect()
+            assert want and found == {r.division: (pytest.approx(r.average_distance), r.incident_count) for r in want}
+    finally:
+        query.stop()
