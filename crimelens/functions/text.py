@@ -51,6 +51,11 @@ def normalize_key(col: ColumnOrName) -> Column:
     return F.trim(F.upper(as_col(col)))
 
 
+def address_key(col: ColumnOrName) -> Column:
+    """An address for comparison: upper-cased, runs of white space as one space, none outside; NULL if blank."""
+    return F.nullif(F.trim(F.regexp_replace(F.upper(as_col(col)), r"(?U)\s+", " ")), F.lit(""))
+
+
 def is_blank(col: ColumnOrName) -> Column:
     """True for NULL, empty and white-space-only text."""
     c = as_col(col)
