@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crimelens.llm.common import ascii_lower
+from crimelens.llm.common import ascii_lower, stored
+from crimelens.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small, fits
 from crimelens.sources.tables import table_path
 
 
@@ -16,11 +17,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     as empty. ``keep`` says whether the smallest (``min``) or largest (``max``)
     id of a group stays.
 
-    Texts are grouped on the first 128 bits of their SHA-256 *and* on their
-    bytes, so texts that only share the hash never meet in a group. Each task
-    first merges the copies it has read, so a text that fills a third of the
-    table is sent once per task. Only groups of two or more go back to the
-    rows, and that join carries hashes, not texts.
+    Hashes are counted first, and only texts whose 128-bit content hash repeats
+    are sent on and compared byte for byte, so the shuffle carries few texts
+    where few repeat. Each task merges the copies it has read before it sends
+    them. Groups then meet their rows without moving those of the largest
+    groups: one text may fill a third of the table.
 
     Rows with a NULL id belong to their group, but never stay in place of a row
     with an id. Rows that share both text and id count one by one in
@@ -30,31 +31,45 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     if keep not in ("min", "max"):
         raise ValueError(f"keep must be 'min' or 'max', not {keep!r}")
-    normal = docs.select(
-        F.col(id_col).alias("doc_id"), ascii_lower(F.coalesce(F.col(text_col), F.lit(""))).alias("normal")
-    )
-    hashed = normal.withColumn("text_sha256", F.sha2("normal", 256))
+    text = ascii_lower(F.coalesce(F.col(text_col), F.lit("")))
+    normal = docs.select(F.col(id_col).alias("doc_id"), text.alias("normal"), F.sha2(text, 256).alias("text_sha256"))
+    content_hash = F.substring("text_sha256", 1, 32).alias("content_hash")
+    hashes = stored(normal.select("doc_id", "text_sha256"), "text-hashes")
+    repeated = hashes.groupBy(content_hash).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("content_hash")
+    repeated = stored(repeated, "repeated-hashes")
     stays = F.min("doc_id") if keep == "min" else F.max("doc_id")
     groups = (
-        hashed.withColumn("content_hash", F.substring("text_sha256", 1, 32))
+        normal.select("*", content_hash)
+        .join(broadcast_if_small(repeated), "content_hash", "left_semi")
         .groupBy("content_hash", "normal")
         .agg(stays.alias("keep_id"), F.count(F.lit(1)).alias("group_size"), F.first("text_sha256").alias("text_sha256"))
         .where("group_size > 1")
         .select("text_sha256", "keep_id", "group_size")
     )
-    return (
-        hashed.select("doc_id", "text_sha256")
-        .join(groups, "text_sha256", "left")
-        .select(
-            "doc_id",
-            F.coalesce("keep_id", "doc_id").alias("keep_id"),
-            F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-            F.col("doc_id").eqNullSafe(F.coalesce("keep_id", "doc_id")).alias("kept"),
-            "text_sha256",
-        )
+    return with_groups(hashes, stored(groups, "text-groups")).select(
+        "doc_id",
+        F.coalesce("keep_id", "doc_id").alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+        F.col("doc_id").eqNullSafe(F.coalesce("keep_id", "doc_id")).alias("kept"),
+        "text_sha256",
     )
 
 
+def with_groups(hashes: DataFrame, groups: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Each row of ``hashes`` with its group, if it has one.
+
+    Up to ``max_rows`` groups are broadcast. Of more, those with at least their
+    ``max_rows``-th part of all rows are: there can't be more than ``max_rows``
+    of them. What is left to shuffle has no hash that many rows share.
+    """
+    if fits(groups, max_rows):
+        return hashes.join(F.broadcast(groups), "text_sha256", "left")
+    large = F.col("group_size") >= hashes.count() / max_rows
+    hot = F.broadcast(groups.where(large))
+    others = hashes.join(hot, "text_sha256", "left_anti").join(groups.where(~large), "text_sha256", "left")
+    return hashes.join(hot, "text_sha256").unionByName(others)
+
+
 def exact_duplicates_job(spark: SparkSession, base: str) -> DataFrame:
     """Exact duplicates of the ``documents`` table; the largest id of each group stays."""
     return exact_duplicates(spark.read.parquet(table_path(base, "documents")), keep="max")

@@ -3,7 +3,7 @@ from collections import defaultdict
 
 import pytest
 
-from crimelens.llm.exact_dedup import exact_duplicates
+from crimelens.llm.exact_dedup import exact_duplicates, with_groups
 
 # Made-up rows: case variants, accents, NULL and empty texts, and repeated rows.
 ROWS = [
@@ -40,3 +40,11 @@ def test_a_row_without_an_id_gives_way_to_one_with(spark):
 
 def test_empty_table(spark):
     assert exact_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_more_groups_than_may_be_broadcast(spark):
+    rows = [(n, "hot") for n in range(20)] + [(20, "a"), (21, "a"), (22, "b"), (23, "b"), (24, "alone")]
+    groups = spark.createDataFrame([("hot", 0, 20), ("a", 20, 2), ("b", 22, 2)], "text_sha256 string, keep_id long, group_size long")
+    found = with_groups(spark.createDataFrame(rows, "doc_id long, text_sha256 string"), groups, max_rows=2)
+    first = {"hot": 0, "a": 20, "b": 22}
+    assert sorted((r.doc_id, r.keep_id) for r in found.collect()) == [(n, first.get(t)) for n, t in rows]
