@@ -22,14 +22,14 @@ MIN_PERCENT = 75
 # Share of the linked pairs at exactly MIN_PERCENT that the trees must bring together.
 TARGET_RECALL = 0.99999
 # Largest node that is compared exhaustively, in documents and in shingles.
-NODE_DOCS = 512
+NODE_DOCS = 2048
 NODE_SHINGLES = 2_000_000
 # Documents of a large node that every one of its blocks is compared with.
 PIVOTS = 4
-# Shingles read to find the common ones, and the most of those that are told apart by their number.
-# Both only set the order in which shingles are tried: a poor order costs time, never a link.
-COUNTED_SHINGLES = 20_000_000
-COMMON_SHINGLES = 500_000
+# Counters that all shingles of a crowd are counted in, a power of two; those that share one count as equally common.
+COUNTERS = 1 << 18
+# Most documents whose ids are sent to every task, so that only the wanted texts leave the place where they are read.
+SENT_IDS = 1_000_000
 
 _RANDOM = np.random.default_rng(20_011)
 _BYTE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
@@ -81,22 +81,54 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(_mix(shingles))
 
 
+def set_bits(shingles: np.ndarray) -> bytes:
+    """Two to four bits per shingle of a set, with a bit set wherever a shingle falls."""
+    size = max(64, 2 << len(shingles).bit_length())
+    bits = np.zeros(size, bool)
+    bits[(shingles & np.uint64(size - 1)).astype(np.int64)] = True
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def possible_links(bits: list[bytes], sizes: list[int], min_percent: int = MIN_PERCENT) -> Iterator[tuple[int, np.ndarray]]:
+    """Pairs of sets that may be linked, by their ``set_bits``: a position and later ones in an order of its own.
+
+    Where the bits of two sets differ, one of them has a shingle that the other
+    lacks. More such bits than linked sets have room for rule a link out, so no
+    link is ever missed. Of sets that differ in width, the wider is folded;
+    linked ones are at most one fold apart.
+    """
+    widths, count = np.array([len(b) for b in bits]), np.array(sizes)
+    for width in np.unique(widths).tolist():
+        here, wider = np.flatnonzero(widths == width), np.flatnonzero(widths == 2 * width)
+        rows = np.frombuffer(b"".join(bits[i] for i in here), np.uint64).reshape(len(here), -1)
+        if len(wider):
+            halves = np.frombuffer(b"".join(bits[i] for i in wider), np.uint64).reshape(len(wider), 2, -1)
+            rows = np.concatenate([rows, halves[:, 0] | halves[:, 1]])
+        at = np.concatenate([here, wider])
+        for n in range(min(len(here), len(at) - 1)):
+            differ = np.bitwise_count(rows[n + 1 :] ^ rows[n]).sum(axis=1, dtype=np.int64)
+            one, others = count[at[n]], count[at[n + 1 :]]
+            close = differ * (100 + min_percent) <= (one + others) * (100 - min_percent)
+            close &= np.minimum(one, others) * 100 >= np.maximum(one, others) * min_percent
+            if close.any():
+                yield int(at[n]), at[n + 1 :][close]
+
+
 def _sketches(functions: int):
-    """Per document: its set's size, its set's digest and the smallest shingle under each hash function."""
+    """Per document: its set's size, digest and bits, and the smallest shingle under each hash function."""
     factors = np.random.default_rng(20_012).integers(1, 2**63, functions, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, smallest = [], [], []
+            sizes, digests, smallest, bits = [], [], [], []
             for text in batch.column(1):
                 found = shingle_set(text.as_py())
                 sizes.append(len(found))
                 digests.append(hashlib.md5(found.tobytes()).digest() if len(found) else None)
                 smallest.append([(found * f).min().astype(np.int64) for f in factors] if len(found) else None)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(smallest, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "digest", "tokens"],
-            )
+                bits.append(set_bits(found) if len(found) else None)
+            columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(smallest, pa.list_(pa.int64())), pa.array(bits, pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_shingles", "digest", "tokens", "bits"])
 
     return run
 
@@ -191,6 +223,62 @@ def _compare_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield links()
 
 
+def _bits_by_node(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[int], list[int], list[int], list[bytes]]]:
+    """Each node with its documents' ids, set sizes, groups and bits; rows arrive sorted by node."""
+    current, members = None, {}
+    for batch in batches:
+        for node, doc, *rest in zip(*(c.to_pylist() for c in batch.columns)):
+            if node != current:
+                if len(members) > 1:
+                    yield current, list(members), *map(list, zip(*members.values()))
+                current, members = node, {}
+            members[doc] = rest
+    if len(members) > 1:
+        yield current, list(members), *map(list, zip(*members.values()))
+
+
+def _pairs_batch(pairs: list[tuple[int, int]], names: list[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([x[i] for x in pairs], pa.int64()) for i in (0, 1)], names)
+
+
+def _possible_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs that connect all documents of a node between which links are possible, one per document at most."""
+    found = []
+    for _, ids, sizes, _, bits in _bits_by_node(batches):
+        group = np.arange(len(ids))
+        for one, others in possible_links(bits, sizes):
+            for root, first in zip(*np.unique(group[others], return_index=True)):
+                if root != group[one]:
+                    found.append((ids[one], ids[others[first]]))
+                    group[group == root] = group[one]
+        if len(found) > 10_000:
+            yield _pairs_batch(found, ["a", "b"])
+            found = []
+    yield _pairs_batch(found, ["a", "b"])
+
+
+def _still_open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents of each node that may be linked with one of another group there."""
+    found = []
+    for node, ids, sizes, groups, bits in _bits_by_node(batches):
+        group, left = np.array(groups), np.zeros(len(ids), bool)
+        for one, others in possible_links(bits, sizes):
+            others = others[group[others] != group[one]]
+            left[others] = True
+            left[one] |= len(others) > 0
+        found += [(ids[i], node) for i in np.flatnonzero(left)]
+        if len(found) > 10_000:
+            yield _pairs_batch(found, ["doc_id", "node"])
+            found = []
+    yield _pairs_batch(found, ["doc_id", "node"])
+
+
+def _side_by_side(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """The documents of ``nodes`` with size, group and bits of their sets, node by node."""
+    rows = nodes.join(sets, "doc_id").select("node", "doc_id", "n_shingles", "component", "bits")
+    return rows.repartition("node").sortWithinPartitions("node")
+
+
 def _too_large() -> Column:
     return (F.col("docs") > NODE_DOCS) | (F.col("weight") > NODE_SHINGLES)
 
@@ -209,22 +297,22 @@ def _node_sizes(*more: Column) -> list[Column]:
 SAME_NODE = ("docs", "weight", "same", "first")
 
 
-def _nodes(sets: DataFrame, trees: int) -> tuple[DataFrame, DataFrame]:
-    """Which documents meet in which node (``doc_id, node``), and the documents of nodes that are too large.
+def _tree_members(sets: DataFrame, trees: int) -> DataFrame:
+    """Each document in one node of every tree: that of its smallest shingle under the tree's hash function."""
+    tokens = F.posexplode(F.slice("tokens", 1, trees)).alias("tree", "token")
+    return sets.select("doc_id", "n_shingles", tokens).select("doc_id", "n_shingles", F.xxhash64("tree", "token").alias("node"))
+
 
-    Each tree branches by the document's smallest shingle under the tree's hash
-    function. A node of two or more documents is compared as it is when it is
-    small. A larger one is cut into blocks, each with the same few pivots, which
-    ties a crowd of near copies together without one task holding it. Pairs that
-    this leaves open are for ``_crowd_nodes``. Nodes of different trees that
-    hold the same documents are compared once.
+def _nodes(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Which documents to compare in which node (``doc_id, node``), and the documents of nodes that are too large.
+
+    A node of two or more documents is compared as it is when it is small. A
+    larger one is cut into blocks, each with the same few pivots, which ties a
+    crowd of near copies together without one task holding it. Pairs that this
+    leaves open are for ``_crowd_nodes``. Nodes that hold the same documents are
+    compared once.
     """
-    members = stored(
-        sets.select("doc_id", "n_shingles", F.posexplode(F.slice("tokens", 1, trees)).alias("tree", "token")).select(
-            "doc_id", "n_shingles", F.xxhash64("tree", "token").alias("node")
-        ),
-        "members",
-    )
+    members = stored(members, "members")
     sizes = members.groupBy("node").agg(*_node_sizes()).where("docs > 1")
     sizes = stored(sizes.groupBy(*SAME_NODE).agg(F.min("node").alias("node")), "nodes")
     small = members.join(sizes.where(~_too_large()).select("node"), "node").select("doc_id", "node")
@@ -241,43 +329,47 @@ def _nodes(sets: DataFrame, trees: int) -> tuple[DataFrame, DataFrame]:
     return small.union(dealt).union(pivots), crowd.select("doc_id", "n_shingles").distinct()
 
 
-def _all_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles of a task's texts fall on each counter."""
+    total = np.zeros(COUNTERS, np.int64)
     for batch in batches:
         for text in batch.column(0):
-            yield pa.RecordBatch.from_arrays([pa.array(shingle_set(text.as_py()).view(np.int64))], ["shingle"])
+            total += np.bincount(_counter(shingle_set(text.as_py())), minlength=COUNTERS)
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "shingles"])
 
 
-def rarest(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64(COUNTERS - 1)).astype(np.int64)
+
+
+def rarest(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The rarest shingles of a set, so many that two linked sets always have one of them in common.
 
-    ``common`` holds sorted shingles and ``counts`` how often each occurs; all
-    others count as rarer. Linked sets share at least ``MIN_PERCENT`` of either
-    set. If all they share came after these first shingles in an order that is
-    the same for all sets, too few would be left for that.
+    ``counts`` holds how many shingles fell on each counter. Linked sets share
+    at least ``MIN_PERCENT`` of either set. If all they share came after these
+    first shingles in an order that is the same for all sets, too few would be
+    left for that.
     """
-    load = np.zeros(len(shingles), np.int64)
-    if len(common):
-        at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
-        load = np.where(common[at] == shingles, counts[at], 0)
     first = len(shingles) + 1 + (-len(shingles) * MIN_PERCENT // 100)
-    return shingles[np.lexsort((shingles, load))[:first]]
+    return shingles[np.lexsort((shingles, counts[_counter(shingles)]))[:first]]
 
 
-def _rare_members(common: np.ndarray, counts: np.ndarray):
+def _rare_members(counts: np.ndarray):
     """Each document once for every one of its rarest shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, text, size, component in zip(*batch.columns):
-                nodes = rarest(shingle_set(text.as_py()), common, counts).view(np.int64)
+                nodes = rarest(shingle_set(text.as_py()), counts).view(np.int64)
                 same = [pa.array(np.full(len(nodes), x.as_py(), np.int64)) for x in (doc, size, component)]
                 yield pa.RecordBatch.from_arrays([*same, pa.array(nodes)], ["doc_id", "n_shingles", "component", "node"])
 
     return run
 
 
-def _crowd_nodes(texts: DataFrame, crowd: DataFrame, groups: DataFrame) -> DataFrame:
-    """Nodes (``doc_id, node``) in which every linked pair of the ``crowd`` meets that ``groups`` does not connect yet.
+def _crowd_nodes(texts: DataFrame, crowd: DataFrame) -> DataFrame:
+    """Nodes (``doc_id, node``) in which every linked pair of the ``crowd`` meets that is not in one group yet.
 
     Here a node is one of the rarest shingles of its documents (see ``rarest``),
     so what a crowd has in common no longer brings it together. A node whose
@@ -285,26 +377,12 @@ def _crowd_nodes(texts: DataFrame, crowd: DataFrame, groups: DataFrame) -> DataF
     still too large, every two blocks are compared by themselves, except blocks
     of one and the same group.
     """
-    crowd = stored(
-        crowd.join(broadcast_if_small(groups.withColumnRenamed("id", "doc_id")), "doc_id", "left").select(
-            "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")
-        ),
-        "crowd",
-    )
-    held = texts.join(broadcast_if_small(crowd), "doc_id").select("doc_id", "text", "n_shingles", "component")
-    total = crowd.agg(F.sum("n_shingles")).first()[0]
-    part = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_000)) < int(1_000_000 * min(1.0, COUNTED_SHINGLES / total))
-    often = (
-        held.where(part).select("text").mapInArrow(_all_shingles, "shingle long")
-        .groupBy("shingle").count().where("count > 1")
-        .orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).toArrow()
-    )
-    common, counts = often["shingle"].to_numpy().view(np.uint64), often["count"].to_numpy()
-    order = np.argsort(common)
-    members = stored(
-        held.mapInArrow(_rare_members(common[order], counts[order]), "doc_id long, n_shingles long, component long, node long"),
-        "rare-members",
-    )
+    held = texts.join(broadcast_if_small(crowd.select("doc_id", "n_shingles", "component"), SENT_IDS), "doc_id")
+    held = held.select("doc_id", "text", "n_shingles", "component")
+    found = held.select("text").mapInArrow(_count_shingles, "counter long, shingles long").groupBy("counter").agg(F.sum("shingles").alias("shingles")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["counter"].to_numpy()] = found["shingles"].to_numpy()
+    members = stored(held.mapInArrow(_rare_members(counts), "doc_id long, n_shingles long, component long, node long"), "rare-members")
     sizes = members.groupBy("node").agg(*_node_sizes(F.min("component").alias("low"), F.max("component").alias("high")))
     sizes = stored(sizes.where("low <> high").groupBy(*SAME_NODE).agg(F.min("node").alias("node")), "rare-nodes")
     small = members.join(broadcast_if_small(sizes.where(~_too_large()).select("node")), "node").select("doc_id", "node")
@@ -337,7 +415,7 @@ def _links(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     """Links between the documents of each node, confirmed on their full sets."""
     wanted = stored(nodes.groupBy("doc_id").agg(F.collect_set("node").alias("nodes")), "wanted")
     found = (
-        texts.join(broadcast_if_small(wanted), "doc_id")
+        texts.join(broadcast_if_small(wanted, SENT_IDS), "doc_id")
         .mapInArrow(_sets_by_node, "node long, doc_id long, shingles binary")
         .repartition("node")
         .sortWithinPartitions("node")
@@ -352,14 +430,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Two documents are linked when their sets of five-word shingles have a
     Jaccard similarity of at least 0.75; a group is everything that links
     connect. Documents with the same set are first merged into one. Independent
-    chosen-path trees (see ``_nodes``) then bring similar documents together,
-    as many as a pair at exactly 0.75 needs to meet with probability
+    chosen-path trees (see ``_tree_members``) then bring similar documents
+    together, as many as a pair at exactly 0.75 needs to meet with probability
     ``recall``. Where a common passage brings too many together to compare them
     all, an exact search by rare shingles finds every pair that is left (see
     ``_crowd_nodes``). Every link is confirmed on the full sets.
 
-    Sets are computed from whole texts where they are needed and never stored;
-    only documents that share a node with others send theirs.
+    Sets are computed from whole texts where they are needed and never stored.
+    Documents that meet are first compared by a few bits per shingle (see
+    ``possible_links``), which misses no link; only those between which a link
+    is possible send their full sets, once per group of such documents.
 
     A NULL text or one without words has an empty set and no links. Rows that
     share an id count as one document. A row with a NULL id is its own group,
@@ -371,19 +451,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     trees = max(1, math.ceil(math.log(1 - recall) / math.log(1 - MIN_PERCENT / 100)))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     rows = stored(
-        texts.mapInArrow(_sketches(trees), "doc_id long, n_shingles long, digest binary, tokens array<long>"), "sketches"
+        texts.mapInArrow(_sketches(trees), "doc_id long, n_shingles long, digest binary, tokens array<long>, bits binary"), "sketches"
     )
     sets = stored(
         rows.where("digest is not null and doc_id is not null")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens"), F.count(F.lit(1)).alias("copies")),
+        .agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n_shingles", "tokens", "bits")), F.count(F.lit(1)).alias("copies")),
         "sets",
     )
-    nodes, crowd = _nodes(sets, trees)
+    light = sets.select("doc_id", "n_shingles", "bits")
+    met, crowd = _nodes(_tree_members(sets, trees))
+    possible = _side_by_side(met, light.withColumn("component", F.col("doc_id"))).mapInArrow(_possible_groups, "a long, b long")
+    possible = connected_components(possible).select(F.col("id").alias("doc_id"), F.col("component").alias("node"))
+    nodes, more = _nodes(light.drop("bits").join(broadcast_if_small(possible, SENT_IDS), "doc_id"))
     links = _links(texts, nodes)
     groups = connected_components(links)
+    crowd = light.join(crowd.union(more).select("doc_id").distinct(), "doc_id")
+    crowd = crowd.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    crowd = stored(crowd, "crowd-groups")
     if not crowd.isEmpty():
-        groups = connected_components(links.union(_links(texts, _crowd_nodes(texts, crowd, groups))))
+        left = stored(_side_by_side(_crowd_nodes(texts, crowd), crowd).mapInArrow(_still_open, "doc_id long, node long"), "open")
+        groups = connected_components(links.union(_links(texts, left)))
     merged = (
         sets.select("digest", "doc_id", "copies")
         .join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
