@@ -13,7 +13,7 @@ from crimelens.llm.common import ascii_lower, stored
 from crimelens.llm.exact_dedup import exact_duplicates
 from crimelens.llm.language_id import UNDETERMINED, held_out, language_of, train_languages
 from crimelens.llm.mixing import mix_documents
-from crimelens.llm.near_dedup import near_duplicates
+from crimelens.llm.near_dedup import SENT_IDS, near_duplicates
 from crimelens.llm.packing import pack_documents
 from crimelens.operators.joins import broadcast_if_small
 from crimelens.sources.tables import table_path
@@ -58,19 +58,24 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFra
     found = near_duplicates(keyed, id_col="__key").select(F.col("doc_id").alias("__key"), F.col("component_id").alias("__group"))
     found = stored(found, "near-groups")
     groups = found.where("__key <> __group").select("__group").distinct()
-    members = stored(found.join(broadcast_if_small(groups), "__group"), "near-members")
+    members = stored(found.join(broadcast_if_small(groups, SENT_IDS), "__group"), "near-members")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "__key")).alias("first")
-    stays = keyed.select("__key", "doc_id").join(broadcast_if_small(members), "__key").groupBy("__group").agg(first)
+    stays = keyed.select("__key", "doc_id").join(broadcast_if_small(members, SENT_IDS), "__key").groupBy("__group").agg(first)
     stays = stored(stays.select(F.col("first.__key").alias("__key")), "near-stays")
-    dropped = stored(members.join(broadcast_if_small(stays), "__key", "left_anti").select("__key"), "dropped")
-    return keyed.join(broadcast_if_small(dropped), "__key", "left_anti").select(docs.columns)
+    dropped = stored(members.join(broadcast_if_small(stays, SENT_IDS), "__key", "left_anti").select("__key"), "dropped")
+    return keyed.join(broadcast_if_small(dropped, SENT_IDS), "__key", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Each document as often as the target weights ask for; rows without an id once."""
-    copies = stored(mix_documents(docs).groupBy("doc_id").agg(F.max("copies").alias("__copies")), "copies")
+    """Each document as often as the target weights ask for; rows without an id once.
+
+    Only documents that don't occur exactly once are looked up, so that few ids
+    have to travel and texts stay where they are.
+    """
+    copies = mix_documents(docs).groupBy("doc_id").agg(F.max("copies").alias("__copies"))
+    copies = stored(copies.where("__copies <> 1"), "copies")
     times = F.coalesce("__copies", F.lit(1)).cast("int")
-    return docs.join(broadcast_if_small(copies), "doc_id", "left").withColumn("__copy", F.explode(F.array_repeat(F.lit(1), times))).select(docs.columns)
+    return docs.join(broadcast_if_small(copies, SENT_IDS), "doc_id", "left").withColumn("__copy", F.explode(F.array_repeat(F.lit(1), times))).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
