@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from crimelens.plans.closure import learn_closure, score_closure
-from crimelens.plans.curation import publish_incidents
+from crimelens.plans.curation import current_reports, publish_incidents
 from crimelens.sources.tables import CRIME_SCHEMA
 
 
@@ -37,6 +37,15 @@ def test_curated_incidents(spark, scratch):
     assert spark.read.parquet(quarantine).count() == 0
 
 
+def test_whole_reports_travel_once(spark):
+    rows = reports(spark, dict(dr_no=1, mocodes="a", vict_sex=None), dict(dr_no=2, mocodes=None, vict_sex="a"), dict(dr_no=2, mocodes="a"), dict(dr_no=3, lat=0.0), dict(dr_no=3, lat=-0.0))
+    current = current_reports(rows, rows.limit(0))
+    assert sorted(r["dr_no"] for r in current.collect()) == [1, 3]
+    # One whole row per report is handed on; what tells contradictions is a digest.
+    plan = current._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("max(struct(") + plan.count("min(struct(") == 2 and plan.count("row, struct(") == 1
+
+
 def test_closure_model_is_saved_and_ignores_status_and_number(spark, scratch):
     old = [dict(dr_no=n, crm_cd=510 + n % 2, status_desc="Adult Arrest" if n % 10 < (8 if n % 2 else 2) else "Invest Cont") for n in range(400)]
     learn_closure(reports(spark, *old, dict(dr_no=1))).write().overwrite().save(f"{scratch}/model")
