@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crimelens.functions.bands import age_band
 from crimelens.operators.joins import broadcast_if_small
 from crimelens.plans.curation import is_closed, minute_of_day
-from crimelens.sources.storage import job_dir
+from crimelens.sources.storage import job_dir, stored
 from crimelens.sources.tables import CRIME_EXTRACTS, crime_extract
 
 # What a case is judged by: never its status, nor its number.
@@ -42,7 +42,8 @@ def learn_closure(reports: DataFrame) -> PipelineModel:
     """A logistic model of ``is_closed`` from the case's facts; reports without a status teach nothing."""
     learning = case_facts(reports.withColumn("__closed", is_closed().cast("double")).where("__closed is not null"))
     columns = [f"__{c}" for c in FACTS]
-    learning = learning.select("__closed", *columns)
+    # Stored, since learning reads the rows again and again.
+    learning = stored(learning.select("__closed", *columns), "closure-facts")
     if learning.isEmpty():
         raise ValueError("no report with a status to learn from")
     hasher = FeatureHasher(inputCols=columns, outputCol="__features", numFeatures=HASHED_FEATURES)

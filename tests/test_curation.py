@@ -46,6 +46,19 @@ def test_whole_reports_travel_once(spark):
     assert plan.count("max(struct(") + plan.count("min(struct(") == 2 and plan.count("row, struct(") == 1
 
 
+def test_the_rows_to_learn_from_are_prepared_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = reports(spark, *(dict(dr_no=n, crm_cd=n % 3, status_desc="UNK" if n % 2 else "Adult Arrest") for n in range(60)))
+    learn_closure(rows.mapInArrow(count, rows.schema))
+    assert seen.value == 60
+
+
 def test_closure_model_is_saved_and_ignores_status_and_number(spark, scratch):
     old = [dict(dr_no=n, crm_cd=510 + n % 2, status_desc="Adult Arrest" if n % 10 < (8 if n % 2 else 2) else "Invest Cont") for n in range(400)]
     learn_closure(reports(spark, *old, dict(dr_no=1))).write().overwrite().save(f"{scratch}/model")
