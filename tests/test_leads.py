@@ -8,10 +8,11 @@ from fractions import Fraction
 
 import pytest
 
-from crimelens.plans.leads import similar_solved
+from crimelens.plans.leads import _alike_sets, similar_solved
 from crimelens.plans.outlook import late_report_nowcast, weekly_forecast
 from crimelens.plans.places import recovered_locations
 from crimelens.plans.release import TRAITS, public_release
+from crimelens.sources.storage import stored
 from crimelens.sources.tables import CRIME_SCHEMA, crime_reports
 from crimelens.streaming.incidents import crime_stream
 from crimelens.streaming.repeats import repeat_addresses_so_far, run_repeat_addresses
@@ -54,9 +55,18 @@ def test_similar_solved_cases(spark):
         ]
         expected += [(case["dr_no"], at, s[2], float(-s[0])) for at, s in enumerate(sorted(found)[:3], 1)]
     assert sorted(map(tuple, similar_solved(reports(spark, rows)).collect())) == sorted(expected)
+    assert sorted(map(tuple, similar_solved(reports(spark, rows), at_once=7).collect())) == sorted(expected)
     assert similar_solved(reports(spark, [])).count() == 0
 
 
+def test_similar_solved_cases_leave_a_task_only_if_chosen(spark):
+    of = lambda n: " ".join(["0344", *(f"{2000 + b}" for b in range(9) if n >> b & 1)])
+    rows = [dict(dr_no=n, area=1, crm_cd=510, status_desc="UNK" if n % 2 else "Adult Arrest", mocodes=of(n // 2)) for n in range(1000)]
+    solved = reports(spark, rows).where("dr_no % 2 = 0").selectExpr("area", "crm_cd", "split(mocodes, ' ') solved_codes", "current_date() day", "dr_no")
+    wanted = reports(spark, rows).where("dr_no % 2 = 1").selectExpr("area", "crm_cd", "split(mocodes, ' ') codes")
+    assert _alike_sets(stored(wanted, "wanted"), stored(solved, "solved"), 3, 1000).count() == 3 * 500
+
+
 def test_public_release(spark):
     rng = random.Random(3)
     rows = [
