@@ -13,26 +13,34 @@ from crimelens.sources.storage import job_dir
 from crimelens.streaming.incidents import crime_sources, crime_stream
 
 QUIET_DAYS = 30
+# Sightings that one task works on at once, about; more of them make more tasks, not larger ones.
+ROWS_AT_ONCE = 1_000_000
 
 
-def spells(sightings: DataFrame, quiet_days: int = QUIET_DAYS) -> DataFrame:
+def spells(sightings: DataFrame, quiet_days: int = QUIET_DAYS, rows_at_once: int = ROWS_AT_ONCE) -> DataFrame:
     """Runs of reports at one address with no more than ``quiet_days`` between neighbours.
 
     ``sightings`` has ``address, day, dr_no``; repeated rows change nothing. Only
     spells with two or more report numbers are returned, as ``address,
     first_date, last_date, report_count``. Spells are found on the distinct days
     of an address, so one that fills a large part of the table is still a short
-    list; its reports are then counted wherever they lie.
+    list; its reports are then counted wherever they lie. The number of tasks
+    follows from the number of sightings, so none needs more memory as they grow.
     """
+    tasks = 1 + sightings.count() // rows_at_once
+    sightings = sightings.repartition(tasks, "address", "day")
     by_day = Window.partitionBy("address").orderBy("day")
     opens = F.coalesce(F.datediff("day", F.lag("day").over(by_day)) > quiet_days, F.lit(True))
     days = (
         sightings.select("address", "day").distinct()
+        .repartition(tasks, "address")
         .withColumn("opens", opens)
         .withColumn("first_date", F.max(F.when(F.col("opens"), F.col("day"))).over(by_day))
         .drop("opens")
+        .repartition(tasks, "address", "day")
     )
-    per_report = sightings.join(days, ["address", "day"]).groupBy("address", "first_date", "dr_no").agg(F.max("day").alias("day"))
+    dated = sightings.join(days, ["address", "day"]).repartition(tasks, "address", "first_date", "dr_no")
+    per_report = dated.groupBy("address", "first_date", "dr_no").agg(F.max("day").alias("day"))
     counted = per_report.groupBy("address", "first_date").agg(F.max("day").alias("last_date"), F.count("dr_no").alias("report_count"))
     return counted.where("report_count > 1")
 
@@ -52,7 +60,7 @@ def run_repeat_addresses(stream: DataFrame, out_dir: str, once: bool = True) ->
 
     def update(batch: DataFrame, batch_id: int) -> None:
         new = batch.select(address_key("location").alias("address"), strict_date("date_occ").alias("day"), "dr_no")
-        new = new.where("address is not null and day is not null").distinct()
+        new = new.where("address is not null and day is not null")
         own = f"{out_dir}/sightings/batch={batch_id}"
         new.write.mode("overwrite").parquet(own)
         seen = spark.read.schema(f"address string, day date, dr_no {new.schema['dr_no'].dataType.simpleString()}, batch long")

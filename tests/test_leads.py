@@ -15,7 +15,7 @@ from crimelens.plans.release import TRAITS, public_release
 from crimelens.sources.storage import stored
 from crimelens.sources.tables import CRIME_SCHEMA, crime_reports
 from crimelens.streaming.incidents import crime_stream
-from crimelens.streaming.repeats import repeat_addresses_so_far, run_repeat_addresses
+from crimelens.streaming.repeats import repeat_addresses_so_far, run_repeat_addresses, spells
 
 DAY = datetime.date(2019, 1, 1)
 
@@ -195,3 +195,12 @@ def test_repeat_addresses(spark, scratch):
     assert found[2] == [("1 MAIN ST", day(0), day(100), 5), ("2 OAK", day(0), day(33), 2)]
     run_repeat_addresses(crime_stream(spark, {"all": f"{scratch}/in"}), f"{scratch}/out")
     assert sorted(map(tuple, repeat_addresses_so_far(spark, f"{scratch}/out").collect())) == found[2]
+
+
+def test_more_sightings_make_more_tasks(spark):
+    rows = [(f"{n % 7} OAK", DAY + datetime.timedelta(days=n % 200), n) for n in range(1000)]
+    sightings = spark.createDataFrame(rows, "address string, day date, dr_no long")
+    found = spells(sightings, rows_at_once=30)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert {line.rsplit(", ", 1)[1] for line in plan.splitlines() if "RepartitionByExpression" in line} == {"34"}
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, spells(sightings).collect()))
