@@ -120,6 +120,16 @@ def _terms(passages: DataFrame) -> DataFrame:
     return passages.select("key", F.explode(words).alias("term")).groupBy("key", "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
+def _word_frequency(texts: DataFrame) -> DataFrame:
+    """``term, files``: how many texts have each word.
+
+    All words are counted, not only those that are asked for: a task then hands
+    on each word once, however many are asked for.
+    """
+    words = F.array_distinct(F.split(F.lower("text"), r"[^a-z0-9.-]+|[.-]+(?![a-z0-9])"))
+    return texts.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("files"))
+
+
 def licence_notices(files: DataFrame, id_col: str = "path", text_col: str = "text") -> DataFrame:
     """The licence that each file names itself: ``id, licence, score`` for files that name one.
 
@@ -142,10 +152,7 @@ def licence_notices(files: DataFrame, id_col: str = "path", text_col: str = "tex
     known = template.join(_terms(template), "key").select("notice", "licence", "term", "tf")
 
     vocabulary = stored(counted.select("term").union(known.select("term")).distinct(), "licence-vocabulary")
-    words = F.array_distinct(F.split(F.lower("text"), r"[^a-z0-9.-]+|[.-]+(?![a-z0-9])"))
-    frequency = (
-        texts.select(F.explode(words).alias("term")).join(broadcast_if_small(vocabulary), "term").groupBy("term").agg(F.count(F.lit(1)).alias("files"))
-    )
+    frequency = _word_frequency(texts)
     total = F.lit(float(files.count() + 1))
     idf = (1 + F.log(total / (1 + F.coalesce("files", F.lit(0))))).alias("idf")
     weights = stored(vocabulary.join(frequency, "term", "left").select("term", idf), "licence-weights")

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from crimelens.llm.licences import WORD, _templates, licence_scan
+from crimelens.llm.licences import WORD, _templates, _word_frequency, licence_scan
 
 SCHEMA = "path string, text string"
 
@@ -116,3 +116,9 @@ def test_score_is_the_cosine_over_all_files(spark):
     scores = [sum(own.get(w, 0) * x for w, x in v.items()) / norm(own) / norm(v) for v in (vector(t) for _, t in _templates())]
     found = {r.path: r.score for r in licence_scan(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert found == {"a": pytest.approx(max(scores), abs=1e-6), "b": None, "c": None, "d": None, "e": None}
+
+
+def test_words_are_counted_before_they_are_looked_up(spark):
+    counted = _word_frequency(spark.createDataFrame([("The licence, the MIT licence.",), ("the 2.0-rc words",), ("",)], "text string"))
+    assert {r.term: r.files for r in counted.collect() if r.term} == {"the": 2, "licence": 1, "mit": 1, "2.0-rc": 1, "words": 1}
+    assert "Join" not in counted._jdf.queryExecution().optimizedPlan().toString()
