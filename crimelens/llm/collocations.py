@@ -27,10 +27,13 @@ BREAK = b"\xff"
 _CLEAN = bytes.maketrans(UPPER.encode() + BREAKS, LOWER.encode() + BREAK * len(BREAKS))
 
 CHUNK_BYTES = 2_000_000  # text that is counted at once
-MOST_WORDS = 1_000_000  # different words, and different phrases, that a task holds
-MOST_PAIRS = 4_000_000  # different word pairs that a task holds before it hands its summary on
-COUNTERS = 1 << 16  # counters that one partition's summary should have
-# Bits of the filter that tells tasks which word pairs may be frequent: 8 MB at any size of the corpus.
+MOST_WORDS = 300_000  # different words, and different phrases, that a task holds
+MOST_PAIRS = 2_000_000  # different word pairs that a task holds before it hands its summary on
+BATCH_ROWS = 200_000  # rows that a task hands on at once
+TASKS_PER_CORE = 2  # of passes that hand on each frequent phrase once per task
+COUNTERS = 1 << 12  # counters that one summary should have
+SUMMARIES = 16  # per task; many small ones spread more evenly over the tasks
+# Bits of the filter that tells tasks which short phrases may be frequent: 8 MB at any size of the corpus.
 FILTER_BITS = 1 << 26
 
 
@@ -41,6 +44,11 @@ def _seen(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(n), n[n > 0]
 
 
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    return hashes ^ (hashes >> np.uint64(29))
+
+
 class _Words:
     """Numbers and 64-bit hashes for the words of a task; number 0 is a break."""
 
@@ -62,9 +70,11 @@ class _Words:
     def pairs(self, lang: str, first: np.ndarray | int, second: np.ndarray) -> np.ndarray:
         """A hash of each pair of words, the same in every task; a word after a break stands for itself."""
         seed = np.frombuffer(hashlib.blake2b(lang.encode(), digest_size=8).digest(), np.uint64)
-        mixed = (self.hashes[first] * np.uint64(0x9E3779B97F4A7C15) + self.hashes[second]) ^ seed
-        mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-        return mixed ^ (mixed >> np.uint64(29))
+        return _mixed((self.hashes[first] * np.uint64(0x9E3779B97F4A7C15) + self.hashes[second]) ^ seed)
+
+    def triples(self, pairs: np.ndarray, third: np.ndarray) -> np.ndarray:
+        """A hash of each three words, from that of the first two."""
+        return _mixed(pairs * np.uint64(0x9E3779B97F4A7C15) + self.hashes[third])
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
@@ -85,8 +95,12 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
 
 def merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Each key once, with the sum of its counts."""
-    found, place = np.unique(np.concatenate(keys), return_inverse=True)
-    return found, np.bincount(place, np.concatenate(counts), len(found)).astype(np.int64)
+    every = np.concatenate(keys)
+    order = np.argsort(every)
+    every = every[order]
+    starts = np.flatnonzero(np.concatenate([np.ones(min(1, len(every)), bool), every[1:] != every[:-1]]))
+    sums = np.add.reduceat(np.concatenate(counts)[order], starts) if len(starts) else np.empty(0, np.int64)
+    return every[starts], sums.astype(np.int64)
 
 
 class Summary:
@@ -123,32 +137,74 @@ class Summary:
         return self.keys[0][self.counts[0] + self.lost >= n]
 
 
-def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word and each pair of neighbouring words occurs in what the task reads."""
-    words, keys, counts, held = _Words(), [], [], 0
+def _summed(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Hashes and their counts, summed up as far as a task's memory allows."""
+    keys, counts, held = [], [], 0
 
-    def rows() -> pa.RecordBatch:
-        found, n = merged(keys, counts)
-        return pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["pair", "n"])
+    def rows() -> Iterator[pa.RecordBatch]:
+        pair, n = merged(keys, counts)
+        for at in range(0, len(pair), BATCH_ROWS):
+            yield pa.RecordBatch.from_arrays([pa.array(x[at : at + BATCH_ROWS]) for x in (pair, n)], ["pair", "n"])
 
-    for lang, text in _chunks(batches):
-        if len(words.numbers) > MOST_WORDS:
-            words = _Words()
-        numbers = words.read(text)[1]
-        whole = (numbers[:-1] > 0) & (numbers[1:] > 0)
-        found, n = np.unique(words.pairs(lang, numbers[:-1][whole], numbers[1:][whole]).view(np.int64), return_counts=True)
-        single, times = _seen(numbers)
-        keys += [found, words.pairs(lang, 0, single).view(np.int64)]
-        counts += [n, times]
-        held += len(found) + len(single)
+    for hashes, n in found:
+        keys.append(hashes.view(np.int64))
+        counts.append(n)
+        held += len(n)
         if held > MOST_PAIRS:
-            found, n = merged(keys, counts)
-            keys, counts, held = [found], [n], len(found)
+            pair, n = merged(keys, counts)
+            keys, counts, held = [pair], [n], len(pair)
             if held > MOST_PAIRS // 2:
-                yield rows()
+                yield from rows()
                 keys, counts, held = [], [], 0
     if keys:
-        yield rows()
+        yield from rows()
+
+
+def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word and each pair of neighbouring words occurs in what the task reads."""
+
+    def found() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        words = _Words()
+        for lang, text in _chunks(batches):
+            if len(words.numbers) > MOST_WORDS:
+                words = _Words()
+            numbers = words.read(text)[1]
+            whole = (numbers[:-1] > 0) & (numbers[1:] > 0)
+            yield np.unique(words.pairs(lang, numbers[:-1][whole], numbers[1:][whole]), return_counts=True)
+            single, times = _seen(numbers)
+            yield words.pairs(lang, 0, single), times
+
+    return _summed(found())
+
+
+def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the filter holds each hash."""
+    place = hashes % np.uint64(FILTER_BITS)
+    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
+def _likely_triples(words: _Words, bits: np.ndarray, lang: str, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Whether each word starts a pair that passes the filter; where two such pairs follow each other, and the hashes of these three words."""
+    hashes = words.pairs(lang, numbers[:-1], numbers[1:])
+    pair = _passes(bits, hashes) & (numbers[:-1] > 0) & (numbers[1:] > 0)
+    starts = np.flatnonzero(pair[:-1] & pair[1:])
+    return pair, starts, words.triples(hashes[starts], numbers[starts + 2])
+
+
+def _triple_counts(bits: np.ndarray):
+    """How often three words in a row occur, if both of their pairs pass the filter."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            words = _Words()
+            for lang, text in _chunks(batches):
+                if len(words.numbers) > MOST_WORDS:
+                    words = _Words()
+                yield np.unique(_likely_triples(words, bits, lang, words.read(text)[1])[2], return_counts=True)
+
+        return _summed(found())
+
+    return run
 
 
 def _frequent_pairs(capacity: int, min_count: int):
@@ -181,23 +237,37 @@ def _pair_filter(pairs: DataFrame) -> np.ndarray:
     return bits
 
 
-def _phrase_counts(bits: np.ndarray, max_words: int):
-    """Exact counts of the words that pass the filter, of phrases all of whose word pairs do, and of all words.
+def _likely(counted: DataFrame, min_count: int, label: str) -> np.ndarray:
+    """A filter that every hash in ``counted`` (``pair, n``) passes whose counts reach ``min_count``.
 
-    A phrase can't occur more often than any word pair in it, so no frequent one is left out.
+    There is one Misra-Gries summary per part of the hashes. Its capacity exceeds the
+    part's mass divided by ``min_count``, so every frequent hash survives.
     """
+    # No count needs to be told from min_count, so one pair can't fill a summary.
+    counted = stored(counted.withColumn("n", F.least("n", F.lit(min_count))), label)
+    mass = counted.agg(F.sum("n")).first()[0] or 0
+    parts = 1 + mass // (min_count * COUNTERS)
+    dealt = counted.select(F.pmod(F.xxhash64("pair"), F.lit(parts)).cast("int").alias("part"), "pair", "n")
+    largest = dealt.groupBy("part").agg(F.sum("n").alias("n")).agg(F.max("n")).first()[0] or 0
+    together = dealt.repartition(1 + parts // SUMMARIES, "part")
+    return _pair_filter(together.mapInArrow(_frequent_pairs(1 + largest // min_count, min_count), "pair long"))
+
 
-    def passes(hashes: np.ndarray) -> np.ndarray:
-        place = hashes % np.uint64(FILTER_BITS)
-        return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
+def _phrase_counts(bits: np.ndarray, max_words: int):
+    """Exact counts of the words and pairs that pass the filter, of phrases all of whose triples do, and of all words.
+
+    A phrase can't occur more often than any shorter one in it, so no frequent one is left out.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, counts = _Words(), Counter()
 
-        def rows() -> pa.RecordBatch:
-            langs, sizes, phrases = zip(*counts)
-            columns = [pa.array(langs), pa.array(sizes, pa.int32()), pa.array(phrases, pa.binary()), pa.array(list(counts.values()), pa.int64())]
-            return pa.RecordBatch.from_arrays(columns, ["lang", "words", "phrase", "n"])
+        def rows() -> Iterator[pa.RecordBatch]:
+            left = iter(counts.items())
+            while part := [*islice(left, BATCH_ROWS)]:
+                langs, sizes, phrases = zip(*(key for key, _ in part))
+                columns = [pa.array(langs), pa.array(sizes, pa.int32()), pa.array(phrases, pa.binary()), pa.array([n for _, n in part], pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "words", "phrase", "n"])
 
         for lang, text in _chunks(batches):
             if len(words.numbers) > MOST_WORDS:
@@ -205,17 +275,20 @@ def _phrase_counts(bits: np.ndarray, max_words: int):
             read, numbers = words.read(text)
             counts[lang, 0, b""] += int(np.count_nonzero(numbers))
             single, n = _seen(numbers)
-            often = passes(words.pairs(lang, 0, single))
+            often = _passes(bits, words.pairs(lang, 0, single))
             first = np.zeros(len(words.numbers), np.int64)
             first[numbers] = np.arange(len(numbers))
             for start, times in zip(first[single[often]].tolist(), n[often].tolist()):
                 counts[lang, 1, read[start]] += times
-            pair = passes(words.pairs(lang, numbers[:-1], numbers[1:])) & (numbers[:-1] > 0) & (numbers[1:] > 0)
-            own, starts = numbers, np.arange(len(numbers))
+            pair, starts, hashes = _likely_triples(words, bits, lang, numbers)
+            triple = np.zeros(len(numbers), bool)
+            triple[starts[_passes(bits, hashes)]] = True
+            own, starts = numbers, np.flatnonzero(pair)
             for size in range(2, max_words + 1):
                 # Phrases are numbered anew at each length, so a longer one is a shorter one and a word.
-                starts = starts[starts + size <= len(numbers)]
-                starts = starts[pair[starts + size - 2]]
+                if size > 2:
+                    starts = starts[starts + size <= len(numbers)]
+                    starts = starts[triple[starts + size - 3]]
                 keys = own[starts] << 32 | numbers[starts + size - 1]
                 _, first, number, n = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
                 for start, times in zip(starts[first].tolist(), n.tolist()):
@@ -223,10 +296,10 @@ def _phrase_counts(bits: np.ndarray, max_words: int):
                 own = np.zeros(len(numbers), np.int64)
                 own[starts] = number
             if len(counts) > MOST_WORDS:
-                yield rows()
+                yield from rows()
                 counts.clear()
         if counts:
-            yield rows()
+            yield from rows()
 
     return run
 
@@ -234,23 +307,19 @@ def _phrase_counts(bits: np.ndarray, max_words: int):
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS) -> DataFrame:
     """``lang, words, phrase, n``: every phrase of 1 to ``max_words`` words found ``min_count`` times in a language.
 
-    The first pass sums up words and word pairs in one Misra-Gries summary per hash
-    partition. Its capacity exceeds the partition's mass divided by
-    ``min_count``, so every frequent one survives. The second pass counts
-    surviving words and all phrases made of surviving pairs exactly. Rows with ``words = 0`` hold a
-    language's number of words.
+    The first pass finds words and word pairs that may be frequent, the second
+    three words in a row made of such pairs. The last pass counts exactly what is
+    left: such words and pairs, and longer phrases made of such triples only. Rows
+    with ``words = 0`` hold a language's number of words.
     """
     texts = docs.select(
         F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text")
     )
-    # No count needs to be told from min_count, so one pair can't fill a summary.
-    counted = stored(texts.mapInArrow(_pair_counts, "pair long, n long").withColumn("n", F.least("n", F.lit(min_count))), "pair-counts")
-    mass = counted.agg(F.sum("n")).first()[0] or 0
-    parts = 1 + mass // (min_count * COUNTERS)
-    dealt = counted.select(F.pmod(F.xxhash64("pair"), F.lit(parts)).cast("int").alias("part"), "pair", "n")
-    largest = dealt.groupBy("part").agg(F.sum("n").alias("n")).agg(F.max("n")).first()[0] or 0
-    pairs = dealt.repartition(parts, "part").mapInArrow(_frequent_pairs(1 + largest // min_count, min_count), "pair long")
-    bits = _pair_filter(pairs)
+    bits = _likely(texts.mapInArrow(_pair_counts, "pair long, n long"), min_count, "pair-counts")
+    # Nearly every task meets nearly every frequent phrase, so more tasks than keep the cores busy only hand on more rows.
+    texts = texts.coalesce(TASKS_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism)
+    if max_words > 2:
+        bits = bits | _likely(texts.mapInArrow(_triple_counts(bits), "pair long, n long"), min_count, "triple-counts")
     counts = texts.mapInArrow(_phrase_counts(bits, max_words), "lang string, words int, phrase binary, n long")
     return (
         counts.groupBy("lang", "words", F.col("phrase").cast("string").alias("phrase"))

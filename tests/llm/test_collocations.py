@@ -3,6 +3,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from crimelens.llm import collocations as module
@@ -95,3 +96,18 @@ def test_summary_keeps_every_frequent_key():
         summary.add(*np.unique(part, return_counts=True))
     kept = summary.at_least(300)
     assert {1, 2, 3} <= set(kept.tolist()) and len(kept) <= summary.capacity and summary.lost < 300
+
+
+def test_phrases_of_rare_triples_are_not_handed_on(spark, monkeypatch):
+    # Made-up text: each pair of its eight words is frequent, and no three words in a row are.
+    rng = random.Random(5)
+    text = " ".join(rng.choice("abcdefgh") for _ in range(20_000)) + "\n" + "new york city hall\n" * 100
+    texts = pa.RecordBatch.from_arrays([pa.array(["en"]), pa.array([text.encode()])], ["lang", "text"])
+    count = lambda run, label: module._likely(spark.createDataFrame(pa.Table.from_batches(run(iter([texts])))), 100, label)
+    bits = count(module._pair_counts, "pairs")
+    bits = bits | count(module._triple_counts(bits), "triples")
+    monkeypatch.setattr(module, "BATCH_ROWS", 10)
+    found = [*module._phrase_counts(bits, 5)(iter([texts]))]
+    assert max(len(batch) for batch in found) == 10
+    longer = {r["phrase"] for batch in found for r in batch.to_pylist() if r["words"] > 2}
+    assert longer == {b"new york city", b"york city hall", b"new york city hall"}
