@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crimelens.functions.text import unicode_space_sql
+from crimelens.sources.delimited import spans_lines
 from crimelens.sources.mo_codes import declared, parse_mo_codes, read_mo_text
 from crimelens.sources.storage import job_dir
 from crimelens.sources.tables import (
@@ -59,9 +60,10 @@ class Source:
     (``mo_codes`` turns dictionary lines into code/description pairs).
 
     A csv without a ``schema`` gets the types that its values have. With
-    ``multiline``, quoted csv fields may hold line breaks; each file is then read
-    by one task, so large extracts should come as many files. A csv record that
-    does not fit its schema stops the ingest.
+    ``multiline``, quoted csv fields may hold line breaks. If any does, each file is
+    read by one task, so such extracts should come as many files; otherwise even a
+    single large file is shared among tasks. A csv record that does not fit its
+    schema stops the ingest.
     """
 
     path: str
@@ -79,7 +81,7 @@ def read_source(spark: SparkSession, src: Source) -> DataFrame:
     elif src.fmt == "csv":
         reader = spark.read.option("header", True).option("escape", '"').option("nullValue", CSV_NULL_MARKER)
         reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        reader = reader.option("multiLine", src.multiline).option("mode", "FAILFAST")
+        reader = reader.option("multiLine", src.multiline and spans_lines(spark, src.path)).option("mode", "FAILFAST")
         df = (reader.schema(schema) if schema is not None else reader.option("inferSchema", True)).csv(src.path)
     elif src.fmt == "text":
         df = read_mo_text(spark, src.path)
