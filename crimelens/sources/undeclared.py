@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crimelens.sources.delimited import spans_lines
+
 INTEGER = r"^[+-]?[0-9]+$"
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # The types that a column may get, narrowest first, and the form of their values.
@@ -15,7 +17,7 @@ TYPES = (("int", INTEGER), ("bigint", INTEGER), ("double", NUMBER))
 
 def read_untyped(spark: SparkSession, path: str) -> DataFrame:
     """Delimited text with a header, every field as exact text; fields may hold commas, quotes and line breaks."""
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True).option("mode", "FAILFAST")
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", spans_lines(spark, path)).option("mode", "FAILFAST")
     return reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 

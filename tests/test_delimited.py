@@ -2,6 +2,7 @@ import pytest
 
 from crimelens.sources.delimited import spans_lines
 from crimelens.sources.ingest import Source, read_source
+from crimelens.sources.undeclared import read_untyped
 
 # Made-up records with commas and quotes inside fields.
 PLAIN = 'id,note\n' + '1,"a, ""b"""\n,\n\n2, padded \n' * 500
@@ -20,7 +21,7 @@ def write(path, text):
     return path
 
 
-@pytest.mark.parametrize("read", [lambda spark, path: read_source(spark, Source(path, fmt="csv", multiline=True))])
+@pytest.mark.parametrize("read", [read_untyped, lambda spark, path: read_source(spark, Source(path, fmt="csv", multiline=True))])
 def test_one_large_file_is_shared_among_tasks(spark, scratch, small_splits, read):
     plain = read(spark, write(f"{scratch}/plain.csv", PLAIN))
     broken = read(spark, write(f"{scratch}/broken.csv", PLAIN + '3,"two\nlines"\n'))
