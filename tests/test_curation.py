@@ -46,7 +46,8 @@ def test_whole_reports_travel_once(spark):
     assert plan.count("max(struct(") + plan.count("min(struct(") == 2 and plan.count("row, struct(") == 1
 
 
-def test_the_rows_to_learn_from_are_prepared_once(spark, scratch):
+def counted(spark, rows):
+    """``rows``, and an accumulator of how many of them were read."""
     seen = spark.sparkContext.accumulator(0)
 
     def count(batches):
@@ -54,8 +55,28 @@ def test_the_rows_to_learn_from_are_prepared_once(spark, scratch):
             seen.add(batch.num_rows)
             yield batch
 
-    rows = reports(spark, *(dict(dr_no=n, crm_cd=n % 3, status_desc="UNK" if n % 2 else "Adult Arrest") for n in range(60)))
-    learn_closure(rows.mapInArrow(count, rows.schema))
+    return rows.mapInArrow(count, rows.schema), seen
+
+
+def test_reports_are_judged_once_for_both_tables(spark, scratch):
+    rows, seen = counted(spark, reports(spark, *(dict(dr_no=n // 2, area=n // 3) for n in range(60))))
+    table = publish_incidents(rows, reports(spark, dict(dr_no=0)), f"{scratch}/incidents", f"{scratch}/quarantine")
+    # Once to judge, once to set whole rows aside.
+    assert seen.value == 2 * 60
+    assert table.count() == 20 and spark.read.parquet(f"{scratch}/quarantine").count() == 20
+
+
+def test_reports_are_judged_by_facts_that_are_not_wanted(spark):
+    first = reports(spark, dict(dr_no=1, area=1), dict(dr_no=1, area=1), dict(dr_no=2, area=2), dict(dr_no=2, area=2, status="IC"), dict(area=3), dict(area=3))
+    got = current_reports(first, first.limit(0), ("area",))
+    assert got.columns == ["dr_no", "area"] and sorted(map(tuple, got.collect()), key=str) == [(1, 1), (None, 3)]
+    marked = current_reports(first, reports(spark, dict(area=4), dict(area=5)), ("area",), marked=True).collect()
+    assert {(r["dr_no"], r["later"], r["agreed"]) for r in marked} == {(1, False, True), (2, False, False), (None, True, False)}
+
+
+def test_the_rows_to_learn_from_are_prepared_once(spark, scratch):
+    rows, seen = counted(spark, reports(spark, *(dict(dr_no=n, crm_cd=n % 3, status_desc="UNK" if n % 2 else "Adult Arrest") for n in range(60))))
+    learn_closure(rows)
     assert seen.value == 60
 
 
