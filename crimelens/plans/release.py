public_incident_release: shuffle only the published facts and derive traits once

Symptom: The query shuffled about ten times as much as it read. Over 0.11 GB of reports it was stopped for using more than 0.73 GB of disk.
Evidence: All 22 facts of each report were shuffled, though the release uses six. The shuffled reports were then read and sorted twice, to count crowds and to look levels up.
Fix: Only the six facts are shuffled, while reports are still judged by all. The traits are stored once and read for both steps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1448 -> 1212 s, shuffle 9.03 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.25 GB, longest task 39 -> 29 s, peak JVM execution memory of a task 839 -> 472 MB; at 6 GB of input CPU 7859 -> 5557 s, shuffle 50.84 -> 17.85 GB, spill 27.38 -> 0.00 GB, read 6.54 -> 7.46 GB, longest task 71 -> 45 s, peak JVM execution memory of a task 1208 -> 570 MB; with hot keys, at 1 GB of input CPU 1583 -> 1181 s, shuffle 8.96 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.24 GB, longest task 43 -> 27 s, peak JVM execution memory of a task 839 -> 472 MB.

@@ -9,13 +9,15 @@ from crimelens.functions.bands import age_band
 from crimelens.functions.dates import strict_date
 from crimelens.functions.text import strip_space
 from crimelens.plans.curation import current_reports_at
-from crimelens.sources.storage import job_dir
+from crimelens.sources.storage import job_dir, stored
 
 # Reports that must share all published traits.
 CROWD = 5
 # Traits in the order in which they are withheld, last first; area and year are always published.
 TRAITS = ("area", "year", "age_group", "sex", "descent", "month")
 ALWAYS_PUBLISHED = 2
+# Raw facts that the release is made from.
+RELEASED_FROM = ("area", "date_occ", "vict_age", "vict_sex", "vict_descent", "crm_cd")
 
 
 def _trait_code(col: str) -> Column:
@@ -39,6 +41,8 @@ def public_release(reports: DataFrame, crowd: int = CROWD) -> DataFrame:
         "area", F.year(day).alias("year"), age_band("vict_age").alias("age_group"), _trait_code("vict_sex").alias("sex"),
         _trait_code("vict_descent").alias("descent"), F.month(day).alias("month"), "crm_cd",
     )
+    # Read twice: to count, and to look levels up.
+    traits = stored(traits, "release-traits")
     # All levels group within an area and year, so one shuffle serves them all.
     combined = traits.groupBy(*TRAITS).agg(F.count(F.lit(1)).alias("n")).repartition("area", "year")
     combined = combined.withColumn("level", F.lit(None).cast("int"))
@@ -58,6 +62,6 @@ def public_release(reports: DataFrame, crowd: int = CROWD) -> DataFrame:
 def public_incident_release_job(spark: SparkSession, base: str) -> DataFrame:
     """Write the release, in place of an earlier one, and return it as written."""
     table = f"{job_dir(spark, 'public_incident_release', base)}/release"
-    release = public_release(current_reports_at(spark, base))
+    release = public_release(current_reports_at(spark, base, RELEASED_FROM))
     release.write.mode("overwrite").parquet(table)
     return spark.read.schema(release.schema).parquet(table)

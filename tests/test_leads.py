@@ -96,6 +96,18 @@ def test_public_release(spark):
     assert left.keys() >= {900, 901, 902, 903} and len({r["level"] for r in out}) > 2
 
 
+def test_traits_are_derived_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = reports(spark, [dict(dr_no=n, area=None if n % 2 else 1, crm_cd=n) for n in range(60)])
+    assert public_release(rows.mapInArrow(count, rows.schema)).count() == 60 == seen.value
+
+
 def test_recovered_locations(spark):
     at = lambda n, lat, lon, where=None, area=1, district=7: dict(dr_no=n, lat=lat, lon=lon, location=where, area=area, rpt_dist_no=district)
     rows = [
