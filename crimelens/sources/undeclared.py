ingest_undeclared_csv: find column types while the table is written

Symptom: Delimited files without a schema were read three times: to look for line breaks in fields, to find types, and to store the table.
Evidence: Finding types parsed all text once more and took most of the CPU time, as every value of every column was held against three types.
Fix: The first rows suggest the types, and all rows are checked in the pass that writes them. Columns already known to hold text are only counted. If later rows need another type, the table is written again with it.
Effect: at 1 GB of input CPU 2112 -> 1947 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 27.14 -> 18.45 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 12617 -> 10122 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 162.87 -> 110.71 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 2417 -> 2034 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 27.05 -> 18.38 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crimelens.sources.delimited import spans_lines
@@ -13,6 +13,8 @@ INTEGER = r"^[+-]?[0-9]+$"
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # The types that a column may get, narrowest first, and the form of their values.
 TYPES = (("int", INTEGER), ("bigint", INTEGER), ("double", NUMBER))
+# Rows that suggest the types; all rows are then checked.
+FIRST_ROWS = 1000
 
 
 def read_untyped(spark: SparkSession, path: str) -> DataFrame:
@@ -21,9 +23,33 @@ def read_untyped(spark: SparkSession, path: str) -> DataFrame:
     return reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
-def _holds(kind: str, form: str, value: Column) -> Column:
-    """Whether a type can hold a value; NULL for an empty field, which any type can."""
-    return F.when(value.isNotNull(), value.rlike(form) & value.try_cast(kind).isNotNull())
+def _narrowest(value: Column) -> Column:
+    """The place in ``TYPES`` of the first type that can hold a value, past the end if none can; NULL for an empty field."""
+    place = F.when(value.isNull(), None)
+    for n, (kind, form) in enumerate(TYPES):
+        place = place.when(value.rlike(form) & value.try_cast(kind).isNotNull(), n)
+    return place.otherwise(len(TYPES))
+
+
+def _facts(columns: list[str], text: Collection[str] = ()) -> list[Column]:
+    """What ``_types`` needs to know of all rows, as aggregates.
+
+    A type holds every value that a narrower one holds, so the widest of the
+    values' types is the column's. Columns in ``text`` are known to hold a value
+    that fits no type, so their other values aren't tested.
+    """
+    facts = []
+    for n, name in enumerate(columns):
+        value = F.when(F.col(f"`{name}`") != "", F.col(f"`{name}`"))
+        place = F.lit(len(TYPES)) if name in text else _narrowest(value)
+        facts += [F.count(value).alias(f"filled{n}"), F.max(place).alias(f"type{n}")]
+    return facts
+
+
+def _types(columns: list[str], found: Mapping[str, int | None]) -> dict[str, tuple[str, int]]:
+    kinds = [kind for kind, _ in TYPES] + ["string"]
+    place = lambda n: len(TYPES) if found[f"type{n}"] is None else found[f"type{n}"]
+    return {name: (kinds[place(n)], found[f"filled{n}"]) for n, name in enumerate(columns)}
 
 
 def inferred_types(rows: DataFrame) -> dict[str, tuple[str, int]]:
@@ -33,16 +59,29 @@ def inferred_types(rows: DataFrame) -> dict[str, tuple[str, int]]:
     ``string``, also for a column without any. One pass over all rows, whatever
     their order.
     """
-    tests = []
-    for n, name in enumerate(rows.columns):
-        value = F.when(F.col(f"`{name}`") != "", F.col(f"`{name}`"))
-        tests.append(F.count(value).alias(f"filled{n}"))
-        tests += [F.coalesce(F.bool_and(_holds(kind, form, value)), F.lit(False)).alias(f"{kind}{n}") for kind, form in TYPES]
-    found = rows.agg(*tests).first()
-    return {
-        name: (next((kind for kind, _ in TYPES if found[f"{kind}{n}"]), "string"), found[f"filled{n}"])
-        for n, name in enumerate(rows.columns)
-    }
+    return _types(rows.columns, rows.agg(*_facts(rows.columns)).first().asDict())
+
+
+def _typed(types: Mapping[str, tuple[str, int]]) -> list[Column]:
+    """Every column with its type; NULL for an empty field and for what the type can't hold."""
+    return [F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).try_cast(kind).alias(c) for c, (kind, _) in types.items()]
+
+
+def store_typed(rows: DataFrame, path: str) -> dict[str, tuple[str, int]]:
+    """Write text columns to ``path`` with their ``inferred_types``, which are returned.
+
+    The first rows suggest the types. All rows are held against them while they
+    are written, so that the text is parsed once. If later rows need another
+    type, the table is written again with the right ones.
+    """
+    first = rows.sparkSession.createDataFrame(rows.head(FIRST_ROWS), rows.schema)
+    expected, seen = inferred_types(first), Observation()
+    text = [c for c, (kind, filled) in expected.items() if kind == "string" and filled]
+    rows.observe(seen, *_facts(rows.columns, text)).select(_typed(expected)).write.mode("overwrite").parquet(path)
+    types = _types(rows.columns, seen.get)
+    if any(types[c][0] != expected[c][0] for c in types):
+        rows.select(_typed(types)).write.mode("overwrite").parquet(path)
+    return types
 
 
 def ingest_undeclared(spark: SparkSession, files: Mapping[str, str], out_base: str) -> DataFrame:
@@ -54,9 +93,6 @@ def ingest_undeclared(spark: SparkSession, files: Mapping[str, str], out_base: s
     """
     report = []
     for table, path in files.items():
-        rows = read_untyped(spark, path)
-        types = inferred_types(rows)
-        typed = [F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).cast(kind).alias(c) for c, (kind, _) in types.items()]
-        rows.select(typed).write.mode("overwrite").parquet(f"{out_base}/{table}.parquet")
+        types = store_typed(read_untyped(spark, path), f"{out_base}/{table}.parquet")
         report += [(table, c, at, kind, filled) for at, (c, (kind, filled)) in enumerate(types.items(), 1)]
     return spark.createDataFrame(report, "table string, column string, position int, type string, filled_rows long")
